@@ -1,0 +1,27 @@
+WITH cur_sales AS (
+    SELECT sale_id, sale_date, store_id, product_id, quantity, loaded_at
+    FROM store_sales
+    QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC) = 1
+),
+win_sales AS (
+    SELECT * FROM cur_sales
+    WHERE sale_date IS NULL OR sale_date BETWEEN DATE '2020-01-01' AND DATE '2024-11-12'
+),
+cur_claims AS (SELECT DISTINCT claim_id, claim_date, sale_id, repair_status FROM warranty),
+cur_products AS (SELECT DISTINCT * FROM products),
+cur_stores AS (SELECT DISTINCT * FROM stores),
+cohorts AS (
+    SELECT s.sale_id, s.sale_date, p.product_name,
+           CASE WHEN s.sale_date - p.launch_date <= 30 THEN 'The First 30 Days'
+                WHEN s.sale_date - p.launch_date > 90 THEN 'After 3 Months' END AS launch_cohort
+    FROM win_sales s JOIN cur_products p ON s.product_id = p.product_id
+    WHERE s.sale_date >= p.launch_date
+),
+quality AS (
+    SELECT k.product_name, k.launch_cohort, COUNT(*) AS total_sales, COUNT(c.claim_id) AS total_claims
+    FROM cohorts k LEFT JOIN cur_claims c ON c.sale_id = k.sale_id AND c.claim_date >= k.sale_date
+    WHERE k.launch_cohort IS NOT NULL
+    GROUP BY ALL
+)
+SELECT product_name, launch_cohort, total_sales, total_claims, (CASE WHEN (total_sales) IS NULL OR (total_sales) = 0 OR ((total_claims)::HUGEINT * 100) IS NULL THEN NULL ELSE sign((total_claims)::HUGEINT * 100) * sign(total_sales) * ((2 * abs(((total_claims)::HUGEINT * 100)::HUGEINT) * 100 + abs((total_sales)::HUGEINT)) // (2 * abs((total_sales)::HUGEINT))) / 100.0 END) AS claim_ratio
+FROM quality
