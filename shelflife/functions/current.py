@@ -58,6 +58,8 @@ class CurrentView:
 
     @cached_property
     def all_sales(self) -> DataFrame:
+        if self.tables.deduplicated:
+            return self.tables.store_sales
         return latest_per_key(self.tables.store_sales, "sale_id", "loaded_at")
 
     @cached_property
@@ -66,14 +68,20 @@ class CurrentView:
 
     @cached_property
     def claims(self) -> DataFrame:
+        if self.tables.deduplicated:
+            return self.tables.warranty
         return one_copy_per_row(self.tables.warranty)
 
     @cached_property
     def products(self) -> DataFrame:
+        if self.tables.deduplicated:
+            return self.tables.products
         return one_copy_per_row(self.tables.products)
 
     @cached_property
     def stores(self) -> DataFrame:
+        if self.tables.deduplicated:
+            return self.tables.stores
         return one_copy_per_row(self.tables.stores)
 
     @cached_property
@@ -107,3 +115,27 @@ class CurrentView:
         s = sales.select("sale_id", "sale_date", "store_id", "product_id", "quantity")
         c = self.claims.select("claim_id", "claim_date", "sale_id", "repair_status")
         return c.join(s, "sale_id", "inner")
+
+
+def current_tables(tables: RetailTables) -> RetailTables:
+    """The current rows of every table as a bundle flagged as deduplicated."""
+    v = CurrentView(tables)
+    return RetailTables(category=v.category, stores=v.stores, products=v.products, store_sales=v.all_sales,
+                        warranty=v.claims, deduplicated=True)
+
+
+def materialize_current(tables: RetailTables, folder: str) -> RetailTables:
+    """Write the current rows once to ``folder`` and read them back.
+
+    Several analyses run on the same input share one per-key reduction this
+    way, and the written files cut the lineage, so a lost executor recomputes
+    from them instead of from the raw feed.
+    """
+    spark = tables.category.sparkSession
+    current = current_tables(tables)
+    frames = {}
+    for name, df in current.by_name().items():
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        frames[name] = spark.read.parquet(path)
+    return RetailTables.from_dict(frames, deduplicated=True)

@@ -6,12 +6,18 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_SQL_DIR = Path(__file__).with_name("sql")
+_PACKAGE = Path(__file__).resolve().parent.parent
+# Each statement sits in a ``sql`` folder beside the code of the job it describes.
+_SQL_DIRS = [_PACKAGE / "operators" / "sql", _PACKAGE / "plans" / "sql", _PACKAGE / "streaming" / "sql"]
+
+
+def _files() -> dict[str, Path]:
+    return {p.stem: p for folder in _SQL_DIRS for p in folder.glob("*.sql")}
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+    return sorted(_files())
 
 
 def statement(name: str) -> str:
-    return (_SQL_DIR / f"{name}.sql").read_text()
+    return _files()[name].read_text()

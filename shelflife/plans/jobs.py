@@ -8,8 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.operators import approx, lifecycle, quality, sales, warranty
+from shelflife.operators import approx, facts, lifecycle, quality, sales, warranty
+from shelflife.plans import loading, refresh, reports
+from shelflife.session import new_run_dir
+from shelflife.sources.catalog import publish_tables as publish
 from shelflife.sources.tables import read_tables
+from shelflife.streaming import feeds
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,3 +262,95 @@ def approx_store_revenue_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def stratified_sales_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approx.stratified_sales_sample(read_tables(spark, folder))
+
+
+# Jobs that write: each run gets a fresh folder under the shared work folder
+# (spark.checkpoint.dir) and returns what it wrote, read back.
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The five raw tables written unchanged into the ``retail`` database."""
+    return publish(read_tables(spark, folder), "retail", f"{new_run_dir(spark, 'publish')}/retail.db")
+
+
+def load_retail_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.load_retail_tables(read_tables(spark, folder), "retail_current", new_run_dir(spark, "load"))
+
+
+def quarantine_invalid_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.quarantine_invalid_sales(read_tables(spark, folder), new_run_dir(spark, "sales-quarantine"))
+
+
+def quarantine_invalid_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return loading.quarantine_invalid_claims(read_tables(spark, folder), new_run_dir(spark, "claims-quarantine"))
+
+
+def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide sales fact, written partitioned by sale year and read back."""
+    path = f"{new_run_dir(spark, 'sales-fact')}/sales_fact"
+    facts.sales_fact(read_tables(spark, folder)).write.mode("overwrite").partitionBy("sale_year").parquet(path)
+    return spark.read.parquet(path).select(*facts.SALES_FACT_COLUMNS)
+
+
+def warranty_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide claim fact, written and read back."""
+    path = f"{new_run_dir(spark, 'warranty-fact')}/warranty_fact"
+    facts.warranty_fact(read_tables(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*facts.WARRANTY_FACT_COLUMNS)
+
+
+def sales_performance_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sales_performance_report(read_tables(spark, folder), "retail_reports",
+                                            new_run_dir(spark, "sales-report"))
+
+
+def product_lifecycle_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_lifecycle_report(read_tables(spark, folder), "retail_reports",
+                                            new_run_dir(spark, "lifecycle-report"))
+
+
+def warranty_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.warranty_risk_report(read_tables(spark, folder), "retail_reports",
+                                        new_run_dir(spark, "warranty-report"))
+
+
+def export_result_reports(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "export")
+    return reports.export_result_reports(read_tables(spark, folder), f"{run}/reports", run)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.full_refresh(spark, folder, new_run_dir(spark, "refresh"))
+
+
+def incremental_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.incremental_sales_load(spark, f"{folder}/store_sales.parquet", new_run_dir(spark, "sales-feed"))
+
+
+def incremental_warranty_load(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.incremental_warranty_load(spark, f"{folder}/warranty.parquet", new_run_dir(spark, "claim-feed"))
+
+
+def streaming_first_seen_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.first_seen_sales(spark, f"{folder}/store_sales.parquet", new_run_dir(spark, "first-seen"))
+
+
+def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    tables = read_tables(spark, folder)
+    return feeds.daily_revenue(spark, f"{folder}/store_sales.parquet", new_run_dir(spark, "daily-revenue"),
+                               tables.products, tables.stores)
+
+
+def streaming_store_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.store_weekly_units(spark, f"{folder}/store_sales.parquet", new_run_dir(spark, "weekly-units"))
+
+
+def streaming_claim_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    tables = read_tables(spark, folder)
+    return feeds.claim_spikes(spark, f"{folder}/warranty.parquet", new_run_dir(spark, "claim-spikes"),
+                              tables.store_sales)
+
+
+def streaming_claim_sale_join(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.claim_sale_join(spark, f"{folder}/store_sales.parquet", f"{folder}/warranty.parquet",
+                                 new_run_dir(spark, "claim-sale-join"))

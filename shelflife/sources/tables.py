@@ -25,13 +25,17 @@ class RetailTables:
     products: DataFrame
     store_sales: DataFrame
     warranty: DataFrame
+    # True when every key already has exactly one current row (published or
+    # materialised current tables), so analyses skip the per-key reduction.
+    deduplicated: bool = False
 
     def by_name(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_SCHEMAS}
 
     @classmethod
-    def from_dict(cls, frames: dict[str, DataFrame]) -> "RetailTables":
-        return cls(**{name: conform(frames[name], TABLE_SCHEMAS[name]) for name in TABLE_SCHEMAS})
+    def from_dict(cls, frames: dict[str, DataFrame], deduplicated: bool = False) -> "RetailTables":
+        return cls(**{name: conform(frames[name], TABLE_SCHEMAS[name]) for name in TABLE_SCHEMAS},
+                   deduplicated=deduplicated)
 
 
 def read_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> RetailTables:
@@ -41,9 +45,10 @@ def read_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Retai
     return RetailTables.from_dict(frames)
 
 
-def read_catalog_tables(spark: SparkSession, database: str) -> RetailTables:
+def read_catalog_tables(spark: SparkSession, database: str, deduplicated: bool = False) -> RetailTables:
     """Read the five tables published in a catalog database."""
-    return RetailTables.from_dict({name: spark.table(f"{database}.{name}") for name in TABLE_SCHEMAS})
+    return RetailTables.from_dict({name: spark.table(f"{database}.{name}") for name in TABLE_SCHEMAS},
+                                  deduplicated)
 
 
 def empty_tables(spark: SparkSession) -> RetailTables:
