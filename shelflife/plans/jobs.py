@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.operators import approx, facts, lifecycle, quality, sales, warranty
+from shelflife.operators import approx, facts, lifecycle, models, quality, sales, warranty
 from shelflife.plans import loading, refresh, reports
 from shelflife.session import new_run_dir
 from shelflife.sources.catalog import publish_tables as publish
@@ -354,3 +354,19 @@ def streaming_claim_spikes(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_claim_sale_join(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.claim_sale_join(spark, f"{folder}/store_sales.parquet", f"{folder}/warranty.parquet",
                                  new_run_dir(spark, "claim-sale-join"))
+
+
+def store_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return models.store_segments(read_tables(spark, folder))
+
+
+def claim_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.claim_risk_model(read_tables(spark, folder))
+
+
+def monthly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_units_forecast(read_tables(spark, folder))
+
+
+def store_sales_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return models.store_sales_anomalies(read_tables(spark, folder))
