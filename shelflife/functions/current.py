@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.functions.dates import DEFAULT_CUTOFF, SALES_START
@@ -21,14 +21,16 @@ from shelflife.sources.tables import RetailTables
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    A single aggregation keyed by ``key``: rows shuffle once by key and the
-    greatest (version, row) struct wins. Rows equal in key and version are
-    identical, so the tie-break on the remaining columns never matters.
+    Rows shuffle once by key and are sorted by version within the key; the
+    row with no successor is the latest. Marking "has a next row" with
+    ``lead`` (rather than filtering a row number) keeps the plan to one sort
+    after the shuffle, with no extra sort before it, and lets Catalyst prune
+    every column the caller does not use down to the Parquet scan. Rows equal
+    in key and version are identical, so which of them survives never matters.
     """
-    others = [c for c in df.columns if c not in (key, version)]
-    latest = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_latest")
-    return (df.groupBy(key).agg(latest)
-            .select(*[F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in df.columns]))
+    order = Window.partitionBy(key).orderBy(F.col(version).asc_nulls_first())
+    return (df.withColumn("_has_next", F.lead(F.lit(True)).over(order))
+            .where(F.col("_has_next").isNull()).drop("_has_next"))
 
 
 def one_copy_per_row(df: DataFrame) -> DataFrame:
