@@ -39,7 +39,9 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     are gathered into one file, keeping their order.
     """
     out = df.coalesce(1) if single_file else df
+    # The CSV writer trims surrounding spaces unless told not to; text is written as stored.
     (out.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").option("nullValue", NULL_MARKER).csv(path))
 
 
