@@ -246,6 +246,37 @@ def _too_long(table: str) -> Column:
                   [F.coalesce(F.length(F.col(c)) > length_limit(c), F.lit(False)) for c in string_columns(table)])
 
 
+def _parent_lookup(tables: RetailTables, parent: str, pk: str, sale_dates: DataFrame | None) -> DataFrame:
+    """One row per non-null parent key: ``_pk``, ``_hit`` and the date the date-order check needs.
+
+    Products carry their latest launch date (a sale is early when some copy of
+    its product launched after it); sales carry their latest sale date (a
+    claim is early when some version of its sale is dated after it).
+    """
+    if parent == "store_sales" and sale_dates is not None:
+        return sale_dates
+    df = getattr(tables, parent).where(F.col(pk).isNotNull())
+    if parent == "products":
+        return (df.groupBy(F.col(pk).alias("_pk")).agg(F.max("launch_date").alias("_parent_date"))
+                .withColumn("_hit", F.lit(True)))
+    return df.select(F.col(pk).alias("_pk")).distinct().withColumn("_hit", F.lit(True))
+
+
+def _with_references(df: DataFrame, table: str, tables: RetailTables, fks: dict, sale_dates: DataFrame | None):
+    """Left-join each parent lookup; return the rows, the orphan flag and the parent-date column of
+    the date-order check (products for sales, sales for claims), if any."""
+    orphan_flag = F.lit(False)
+    parent_date = None
+    for i, (fk, parent, pk) in enumerate(fks.get(table, [])):
+        lookup = _parent_lookup(tables, parent, pk, sale_dates)
+        renamed = lookup.select(*[F.col(c).alias(f"{c}{i}") for c in lookup.columns])
+        df = df.join(renamed, F.col(fk) == F.col(f"_pk{i}"), "left")
+        orphan_flag = orphan_flag | (F.col(fk).isNotNull() & F.col(f"_hit{i}").isNull())
+        if "_parent_date" in lookup.columns:
+            parent_date = F.col(f"_parent_date{i}")
+    return df, orphan_flag, parent_date
+
+
 def data_quality_audit(tables: RetailTables) -> DataFrame:
     """Rule violations per raw table and check (25 rows: five tables, five checks).
 
@@ -254,47 +285,35 @@ def data_quality_audit(tables: RetailTables) -> DataFrame:
     non-null foreign key matching no parent row (once per row); too_long rows
     with text over its limit; date_order sales dated before their product's
     launch and claims dated before their sale. Checks that do not apply are 0.
+
+    Each table's row checks are one pass summed without a shuffle (the parent
+    lookups are small per-key aggregates). The claims' lookup into sales is a
+    narrow per-sale aggregate (sale present, latest sale date), so the sales
+    table is read once in full and once for two columns.
     """
-    frames = []
     fks = {}
     for child, fk, parent, pk in FOREIGN_KEYS:
         fks.setdefault(child, []).append((fk, parent, pk))
+    sale_dates = (tables.store_sales.where(F.col("sale_id").isNotNull())
+                  .groupBy(F.col("sale_id").alias("_pk")).agg(F.max("sale_date").alias("_parent_date"))
+                  .withColumn("_hit", F.lit(True)))
+    own_date = {"store_sales": "sale_date", "warranty": "claim_date"}
+    checks = ["repeated_key", "missing_value", "orphan", "too_long", "date_order"]
+    frames = []
     for table, schema in TABLE_SCHEMAS.items():
         df = getattr(tables, table)
         key = PRIMARY_KEYS[table]
         repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-                    .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations"))
-                    .withColumn("check", F.lit("repeated_key")))
+                    .agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("repeated_key")))
         others = [f.name for f in schema.fields if f.name != key]
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in others])
-        flags = df
-        orphan_flag = F.lit(False)
-        for i, (fk, parent, pk) in enumerate(fks.get(table, [])):
-            keys = getattr(tables, parent).select(F.col(pk).alias(f"_pk{i}"), F.lit(True).alias(f"_hit{i}")).distinct()
-            flags = flags.join(keys, F.col(fk) == F.col(f"_pk{i}"), "left")
-            orphan_flag = orphan_flag | (F.col(fk).isNotNull() & F.col(f"_hit{i}").isNull())
-        basic = flags.agg(F.count_if(any_null).alias("missing_value"),
-                          F.count_if(orphan_flag).alias("orphan"),
-                          F.count_if(_too_long(table)).alias("too_long"))
-        frames.append(repeated.select(F.lit(table).alias("table_name"), "check", "violations"))
-        frames.append(basic.unpivot([], ["missing_value", "orphan", "too_long"], "check", "violations")
+        rows, orphan_flag, parent_date = _with_references(df, table, tables, fks, sale_dates)
+        early = F.col(own_date[table]) < parent_date if parent_date is not None else F.lit(False)
+        per_row = rows.agg(F.count_if(any_null).alias("missing_value"), F.count_if(orphan_flag).alias("orphan"),
+                           F.count_if(_too_long(table)).alias("too_long"),
+                           F.count_if(F.coalesce(early, F.lit(False))).alias("date_order"))
+        frames.append(repeated.crossJoin(per_row)
+                      .select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in checks])
+                      .unpivot([], checks, "check", "violations")
                       .select(F.lit(table).alias("table_name"), "check", "violations"))
-    sales_before_launch = (tables.store_sales.alias("s")
-                           .join(tables.products.select("product_id", "launch_date").distinct().alias("p"),
-                                 (F.col("s.product_id") == F.col("p.product_id"))
-                                 & (F.col("s.sale_date") < F.col("p.launch_date")), "left_semi")
-                           .agg(F.count(F.lit(1)).alias("violations")))
-    claims_before_sale = (tables.warranty.alias("w")
-                          .join(tables.store_sales.select("sale_id", "sale_date").distinct().alias("s"),
-                                (F.col("w.sale_id") == F.col("s.sale_id"))
-                                & (F.col("w.claim_date") < F.col("s.sale_date")), "left_semi")
-                          .agg(F.count(F.lit(1)).alias("violations")))
-    frames.append(sales_before_launch.select(F.lit("store_sales").alias("table_name"),
-                                             F.lit("date_order").alias("check"), "violations"))
-    frames.append(claims_before_sale.select(F.lit("warranty").alias("table_name"),
-                                            F.lit("date_order").alias("check"), "violations"))
-    spark = tables.category.sparkSession
-    no_dates = spark.createDataFrame([(t, "date_order", 0) for t in ("category", "stores", "products")],
-                                     "table_name string, check string, violations bigint")
-    frames.append(no_dates)
-    return _union_all([f.select("table_name", "check", F.col("violations").cast("bigint")) for f in frames])
+    return _union_all(frames)
