@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelflife.functions.current import CurrentView
 from shelflife.functions.dates import DEFAULT_CUTOFF, SALES_START, in_year
@@ -317,3 +318,39 @@ def data_quality_audit(tables: RetailTables) -> DataFrame:
                       .unpivot([], checks, "check", "violations")
                       .select(F.lit(table).alias("table_name"), "check", "violations"))
     return _union_all(frames)
+
+
+def table_schemas(frames: dict[str, DataFrame]) -> DataFrame:
+    """How each stored table conforms to its declared schema, one row per declared column.
+
+    ``frames`` holds the tables as stored (before casting to the declared
+    types). Per column: declared and stored type (null when the column is
+    missing), rows, nulls after the declared cast, stored values the cast
+    turns into null, and the longest text. One aggregate pass per table.
+    """
+    out = []
+    for table, schema in TABLE_SCHEMAS.items():
+        df = frames[table]
+        stored = {f.name: f.dataType for f in df.schema.fields}
+        measures = [F.count(F.lit(1)).alias("row_count")]
+        for f in schema.fields:
+            raw = F.col(f.name) if f.name in stored else F.lit(None)
+            cast = raw.cast(f.dataType)
+            measures += [F.count_if(cast.isNull()).alias(f"{f.name}__nulls"),
+                         F.count_if(raw.isNotNull() & cast.isNull()).alias(f"{f.name}__failures"),
+                         (F.max(F.length(cast)) if isinstance(f.dataType, T.StringType)
+                          else F.lit(None).cast("int")).alias(f"{f.name}__max_length")]
+        columns = F.array(*[
+            F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                     F.lit(f.dataType.simpleString()).alias("declared_type"),
+                     F.lit(stored[f.name].simpleString() if f.name in stored else None).cast("string")
+                     .alias("stored_type"),
+                     F.col(f"{f.name}__nulls").alias("null_count"),
+                     F.col(f"{f.name}__failures").alias("cast_failures"),
+                     F.col(f"{f.name}__max_length").cast("int").alias("max_length"))
+            for i, f in enumerate(schema.fields, start=1)])
+        out.append(df.agg(*measures)
+                   .select(F.lit(table).alias("table_name"), "row_count", F.inline(columns))
+                   .select("table_name", "position", "column_name", "declared_type", "stored_type", "row_count",
+                           "null_count", "cast_failures", "max_length"))
+    return _union_all(out)

@@ -12,6 +12,8 @@ from shelflife.operators import approx, facts, lifecycle, models, quality, sales
 from shelflife.plans import loading, refresh, reports
 from shelflife.session import new_run_dir
 from shelflife.sources.catalog import publish_tables as publish
+from shelflife.sources.csv import export_tables_csv
+from shelflife.sources.schemas import TABLE_SCHEMAS
 from shelflife.sources.tables import read_tables
 from shelflife.streaming import feeds
 
@@ -264,6 +266,12 @@ def stratified_sales_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approx.stratified_sales_sample(read_tables(spark, folder))
 
 
+def table_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored table's columns against the declared schema: types, nulls, failed casts, longest text."""
+    stored = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in TABLE_SCHEMAS}
+    return quality.table_schemas(stored)
+
+
 # Jobs that write: each run gets a fresh folder under the shared work folder
 # (spark.checkpoint.dir) and returns what it wrote, read back.
 
@@ -273,6 +281,11 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     return publish(read_tables(spark, folder), "retail", f"{new_run_dir(spark, 'publish')}/retail.db")
 
 
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The five tables as received, written as quoted CSV with headers; row counts read back."""
+    return export_tables_csv(read_tables(spark, folder), f"{new_run_dir(spark, 'csv-export')}/tables")
+
+
 def load_retail_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_retail_tables(read_tables(spark, folder), "retail_current", new_run_dir(spark, "load"))
 

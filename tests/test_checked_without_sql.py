@@ -19,7 +19,7 @@ from conftest import data_dir
 from shelflife.operators import reference_sql, warranty
 from shelflife.plans import jobs, refresh
 from shelflife.plans.reports import STANDING_REPORTS, export_result_reports
-from shelflife.sources.csv import read_report_csv
+from shelflife.sources.csv import export_tables_csv, load_csv_tables, read_report_csv
 from shelflife.sources.tables import read_catalog_tables, read_tables
 
 # Current rows and the observation window, restated independently in SQL.
@@ -339,3 +339,43 @@ def test_full_refresh_rerun_gives_the_same_outputs(spark):
     published = read_catalog_tables(spark, "retail_current", deduplicated=True)
     reference = spark_rows(warranty.store_claim_ratio(published))
     assert spark_rows(spark.table("retail_reports.store_claim_ratio")) == reference
+
+
+# ---------------------------------------------------------------- schemas and CSV round trip
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_table_schemas_counts_match_a_scan(spark, scale):
+    folder = data_dir(scale)
+    rows = jobs.table_schemas(spark, folder).collect()
+    con = duckdb.connect()
+    by_table = defaultdict(list)
+    for r in rows:
+        by_table[r.table_name].append(r)
+    assert set(by_table) == set(TABLES)
+    for table, columns in by_table.items():
+        con.execute(f"CREATE OR REPLACE VIEW t AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+        total = con.sql("SELECT count(*) FROM t").fetchall()[0][0]
+        assert [c.position for c in sorted(columns, key=lambda c: c.position)] == list(range(1, len(columns) + 1))
+        for c in columns:
+            assert c.row_count == total
+            assert c.stored_type == c.declared_type
+            assert c.cast_failures == 0
+            nulls = con.sql(f"SELECT count(*) FROM t WHERE {c.column_name} IS NULL").fetchall()[0][0]
+            assert c.null_count == nulls, (table, c.column_name)
+            if c.declared_type == "string":
+                longest = con.sql(f"SELECT max(length({c.column_name})) FROM t").fetchall()[0][0]
+                assert c.max_length == longest, (table, c.column_name)
+            else:
+                assert c.max_length is None
+
+
+def test_table_csv_export_round_trips_every_table(spark):
+    folder = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="shelflife-csv-")
+    tables = read_tables(spark, folder)
+    counts = {r.table_name: r.row_count for r in export_tables_csv(tables, out).collect()}
+    back = load_csv_tables(spark, out)
+    for name, original in tables.by_name().items():
+        assert counts[name] == original.count()
+        assert spark_rows(back.by_name()[name]) == spark_rows(original), name
