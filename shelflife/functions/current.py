@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.functions.dates import DEFAULT_CUTOFF, SALES_START
@@ -21,16 +21,18 @@ from shelflife.sources.tables import RetailTables
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    Rows shuffle once by key and are sorted by version within the key; the
-    row with no successor is the latest. Marking "has a next row" with
-    ``lead`` (rather than filtering a row number) keeps the plan to one sort
-    after the shuffle, with no extra sort before it, and lets Catalyst prune
-    every column the caller does not use down to the Parquet scan. Rows equal
-    in key and version are identical, so which of them survives never matters.
+    Written as an aggregate (``max_by`` of each column by ``version``) so that
+    Spark combines rows map-side before the shuffle: a key re-sent millions of
+    times, even a third of the feed, shrinks to one row per input partition
+    before it reaches a reducer. Unused columns drop out of the aggregate, so
+    Catalyst still prunes them from the Parquet scan, and the result stays
+    hash-partitioned by ``key`` for later joins on it. Rows equal in key and
+    version are identical copies, so the columns always come from one row.
     """
-    order = Window.partitionBy(key).orderBy(F.col(version).asc_nulls_first())
-    return (df.withColumn("_has_next", F.lead(F.lit(True)).over(order))
-            .where(F.col("_has_next").isNull()).drop("_has_next"))
+    others = [c for c in df.columns if c not in (key, version)]
+    return (df.groupBy(key)
+            .agg(F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in others])
+            .select(*df.columns))
 
 
 def one_copy_per_row(df: DataFrame) -> DataFrame:
