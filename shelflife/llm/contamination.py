@@ -1,9 +1,10 @@
 """Benchmark passages in documents, by winnowed fingerprints.
 
-Of each few consecutive word k-grams only the one with the smallest hash is
-kept as a fingerprint. Texts that share a passage of WINDOW_WORDS words choose
-the same fingerprint within it, so every shared passage is found; the hit is
-then extended in both directions by comparing the words themselves.
+Of the word k-grams in each window of WINDOW_WORDS words only the one with the
+smallest hash is kept as a fingerprint. Texts that share such a passage choose
+the same fingerprint within it, so every shared passage is found. Where a
+fingerprint is met, it is extended to every window that it stands for by
+comparing the words themselves.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, at least size of them; a worker keeps the longest so far."""
     if 0 not in _POWERS or len(_POWERS[0][0]) < size:
         size = max(1 << 16, 2 * size)
-        _POWERS[0] = tuple(np.cumprod(np.concatenate([[1], np.full(size, b, np.uint64)]).astype(np.uint64))
+        _POWERS[0] = tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, b, np.uint64)]))
                            for b in (_BASE, pow(_BASE, -1, 1 << 64)))
     return _POWERS[0]
 
@@ -67,15 +68,14 @@ class Words:
             runs.append(mixed ^ (mixed >> np.uint64(29)))
         return np.concatenate(runs)
 
-    def fingerprints(self, window_words: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and hashes of the grams that are smallest in some window."""
-        hashes = self.hashes(gram_words)
-        span = window_words - gram_words + 1
-        if len(hashes) < span:
-            return np.zeros(0, np.int64), hashes[:0]
-        best = np.lib.stride_tricks.sliding_window_view(hashes, span).argmin(1)  # the first of equal ones
-        at = np.unique(best + np.arange(len(best)))
-        return at, hashes[at]
+    def fingerprints(self, window_words: int, gram_words: int) -> np.ndarray:
+        """The smallest gram hash of every window of so many words; neighbouring windows mostly share it."""
+        least, span, left = self.hashes(gram_words), 1, window_words - gram_words + 1
+        while span < left:
+            step = min(span, left - span)
+            least = np.minimum(least[:-step], least[step:])
+            span += step
+        return least
 
     def run(self, start: int, words: int) -> bytes:
         return self.joined[self.starts[start]: self.ends[start + words - 1]]
@@ -100,7 +100,7 @@ def _index(rows: list, window_words: int, gram_words: int) -> _Index:
             continue
         items.append(item)
         if size == window_words:
-            marks.append(words.fingerprints(window_words, gram_words)[1])
+            marks.append(np.unique(words.fingerprints(window_words, gram_words)))
         else:
             short.setdefault(size, []).append(words.hashes(size))
         for run in {words.run(i, size) for i in range(len(words) - size + 1)}:
@@ -122,20 +122,18 @@ def _hits(text: str | None, index: _Index, window_words: int, gram_words: int) -
     found: set[int] = set()
     hit: list[tuple[int, int]] = []
 
-    def check(start: int, size: int) -> bool:
+    def check(start: int, size: int) -> None:
         items = index.windows.get(words.run(start, size))
-        if items is None:
-            return False
-        found.update(items)
-        hit.append((start, start + size))
-        return True
-
-    at, hashes = words.fingerprints(window_words, gram_words)
-    done = 0  # windows that start before this one have been looked up
-    for gram in at[_known(hashes, index.marks)].tolist():
-        for start in range(max(done, gram + gram_words - window_words), min(gram, len(words) - window_words) + 1):
-            check(start, window_words)
-            done = start + 1
+        if items is not None:
+            found.update(items)
+            hit.append((start, start + size))
+
+    marks = words.fingerprints(window_words, gram_words)
+    if len(marks):
+        firsts = np.concatenate([[0], np.flatnonzero(marks[1:] != marks[:-1]) + 1, [len(marks)]])
+        for n in _known(marks[firsts[:-1]], index.marks).tolist():
+            for start in range(firsts[n], firsts[n + 1]):
+                check(start, window_words)
     for size, known in index.short.items():
         for start in _known(words.hashes(size), known).tolist():
             check(start, size)
