@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 1_500_000  # bounds a worker's memory; the cache starts anew beyond it
+_CACHED_WORDS = 800_000  # bounds a worker's memory; the cache starts anew beyond it
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -48,12 +48,17 @@ class Encoder:
         ids = self._ids
         if len(ids) > _CACHED_WORDS:
             ids.clear()
-        unseen = {w for w in rest if w not in ids}
-        if unseen and plain:
-            self._learn(unseen)
-        elif unseen:
-            ids.update((w, self._whole(" " + w)) for w in unseen)
-        return b"".join([self._whole(first), *map(ids.__getitem__, rest)])
+        known = list(map(ids.get, rest))
+        gaps = [i for i, found in enumerate(known) if found is None]
+        if gaps:
+            unseen = {rest[i] for i in gaps}
+            if plain:
+                self._learn(unseen)
+            else:
+                ids.update((w, self._whole(" " + w)) for w in unseen)
+            for i in gaps:
+                known[i] = ids[rest[i]]
+        return b"".join([self._whole(first), *known])
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -61,19 +66,17 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         """Encode unseen words as one text and cut its ids where a word starts; a final stop is a piece of its own."""
         ids = self._ids
-        bare = {w: w[:-1] if w[-1] in ".," and w[-2:-1].isalpha() else w for w in words}
-        new = [w for w in dict.fromkeys(bare.values()) if w not in ids]
+        stopped = {w for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        new = (words - stopped).union([w for w in [w[:-1] for w in stopped] if w not in ids])
         if new:
-            found = self._tokenizer.encode_batch_fast(
-                ["".join([w if w[0] == "\n" else " " + w for w in new])], add_special_tokens=False)[0].ids
+            text = " " + " ".join(new)
+            found = self._tokenizer.encode_batch_fast([text.replace(" \n", "\n")], add_special_tokens=False)[0].ids
             found = np.array(found, "<u4")
-            cuts = np.flatnonzero(self._starts_part[found]).tolist()
+            cuts = (4 * np.flatnonzero(self._starts_part[found])).tolist()
             joined = found.tobytes()
-            for word, i, j in zip(new, cuts, [*cuts[1:], len(found)], strict=True):
-                ids[word] = joined[4 * i: 4 * j]
-        for word, stem in bare.items():
-            if word is not stem:
-                ids[word] = ids[stem] + self._stops[word[-1]]
+            ids.update(zip(new, map(joined.__getitem__, map(slice, cuts, [*cuts[1:], len(joined)])), strict=True))
+        for word in stopped:
+            ids[word] = ids[word[:-1]] + self._stops[word[-1]]
 
 
 @lru_cache(maxsize=2)

@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 
 from shelflife.llm.subwords import encoder
 
-SEGMENT_TOKENS = 1 << 20
+SEGMENT_TOKENS = 1 << 17
 FILE_SCHEMA = ("shard int, segment int, first_token long, n_tokens long, ids array<long>, lengths array<long>, "
                "zeros array<long>, planes binary")
 
 
+def _split(bits: np.ndarray) -> tuple[np.ndarray, int]:
+    """Positions of the unset, then of the set bits, and how many are unset."""
+    unset = np.flatnonzero(~bits)
+    return np.concatenate([unset, np.flatnonzero(bits)]), len(unset)
+
+
 class WaveletMatrix:
     """A sequence of token ids, stored as bit planes.
 
@@ -43,8 +49,9 @@ class WaveletMatrix:
         for level in reversed(range(width)):
             bit = (rest >> level & 1).astype(bool)
             planes.append(np.packbits(bit).tobytes())
-            rest = np.concatenate([rest[~bit], rest[bit]])
-            zeros.append(len(ids) - int(bit.sum()))
+            order, first = _split(bit)
+            rest = rest.take(order)
+            zeros.append(first)
         return cls(len(ids), zeros, b"".join(planes))
 
     def planes(self) -> bytes:
@@ -68,10 +75,9 @@ class WaveletMatrix:
         """All ids in order."""
         ids = np.zeros(self.size, np.uint32)
         for plane in reversed(range(len(self.zeros))):
-            bit, level = self._bits(plane), len(self.zeros) - 1 - plane
+            ids[self.zeros[plane]:] |= np.uint32(1 << (len(self.zeros) - 1 - plane))
             above = np.empty_like(ids)
-            above[~bit] = ids[: self.zeros[plane]]
-            above[bit] = ids[self.zeros[plane]:] | np.uint32(1 << level)
+            above[_split(self._bits(plane))[0]] = ids
             ids = above
         return ids
 
@@ -111,19 +117,17 @@ class WaveletMatrix:
         return at
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_chars: int = 1 << 24,
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_documents: int = 5000,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, append end_id and write the ids in ascending id order, a file per shard.
 
-    A shard holds a contiguous range of ids and about shard_chars characters
-    of text. Null and empty texts have the end id only; rows without an id
+    A shard holds a contiguous range of ids, about shard_documents of them. Null and empty texts have the end id only; rows without an id
     come first; rows that share an id are kept, ordered by their text's hash.
     An empty table gives files without rows. Other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = f.read()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
     schema = pa.schema([("shard", pa.int32()), ("segment", pa.int32()), ("first_token", pa.int64()),
                         ("n_tokens", pa.int64()), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
@@ -153,7 +157,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         if held:
             yield packed()
 
-    (texts.repartitionByRange(1 + chars // shard_chars, "id").sortWithinPartitions("id", F.xxhash64("text"))
+    (texts.repartitionByRange(1 + docs.count() // shard_documents, "id").sortWithinPartitions("id", F.xxhash64("text"))
      .mapInArrow(encode, FILE_SCHEMA).write.option("compression", "zstd").parquet(path))
 
 
@@ -173,7 +177,7 @@ def document_tokens(spark: SparkSession, path: str, id_col: str = "doc_id") -> D
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 ids = WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"]).decode().astype("<u4").tobytes()
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]
@@ -193,7 +197,7 @@ def token_occurrences(spark: SparkSession, path: str, token: int, id_col: str =
     """Every occurrence of one token id as (id_col, position in the document), found without decoding the files."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 at = WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"]).positions(token)
                 ends = np.cumsum(row["lengths"])
                 doc = np.searchsorted(ends, at, side="right")
