@@ -5,10 +5,6 @@ The folder holds documents, labels, benchmark, pages and embeddings as Parquet.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +50,9 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into wavelet-matrix files, read them back and return a checksum of each document's ids."""
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = pa.array([zlib.crc32(t.as_buffer()) for t in batch["tokens"]], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], batch["n_tokens"], sums],
-                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
     path = new_run_dir(spark, "token-files")
     write_token_files(_table(spark, folder, "documents"), path, tokenizer_file(), END_OF_TEXT)
-    return document_tokens(spark, path).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return document_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +118,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learned from the labelled documents that aren't held out."""
     docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("label"))
-    model = train_toxicity(docs.join(known, "doc_id").select("text", "label"))
+    model = train_toxicity(docs, known)
     return model.score(docs, as_col="score").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 800_000  # bounds a worker's memory; the cache starts anew beyond it
+_CACHED_WORDS = 1_100_000  # bounds a worker's memory; the cache starts anew beyond it
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 FEATURES = ["lexicon_words", "lexicon_share", "lexicon_distinct", "near_you", "capitals", "punctuation",
             "hidden_letters", "hidden_lexicon"]
-EXAMPLES = 40_000        # labelled texts that are learned from, at most
+EXAMPLES = 20_000        # labelled texts that are learned from, at most
 STEM_LENGTHS = (4, 5, 6)  # beginnings that stand for all forms of a word
 YOU = frozenset(  # the second person in English, German, French and Spanish
     "you your yours yourself u ur du dich dir dein deine ihr euch euer sie tu toi te ton ta tes vous votre vos "
@@ -121,17 +121,21 @@ def _margin(trees: GBTClassificationModel, table: DataFrame) -> DataFrame:
     return trees.transform(_vectors(table)).withColumn("margin", vector_to_array("probability")[1])
 
 
-def train_toxicity(examples: DataFrame, trees: int = 20, depth: int = 4, seed: int = 7) -> ToxicityModel:
-    """Learn from rows (text, label), label 0 or 1; rows with a null label are left out.
+def train_toxicity(docs: DataFrame, labels: DataFrame, trees: int = 20, depth: int = 4, seed: int = 7,
+                   id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Learn from the documents that labels, rows of (id_col, label), name as toxic (1) or not (0).
 
-    At most EXAMPLES rows, drawn by a hash of the text, are learned from. A
-    quarter of them is kept from the trees and used to calibrate their score.
-    Without both labels there is nothing to learn and every text scores 0.
+    About EXAMPLES labels at most, drawn by a hash of the id, are used, so what
+    is learned from has the same size over any corpus; labels that are null or
+    neither 0 nor 1 are left out. A quarter of the texts is kept from the trees
+    and used to calibrate their score. Without both labels there is nothing to
+    learn and every text scores 0.
     """
-    labelled = examples.select("text", F.col("label").cast("double").alias("label")).where("label in (0, 1)")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    share = EXAMPLES / max(EXAMPLES, labelled.count())
-    drawn = labelled.where(draw < int(share * (1 << 20)))
+    known = labels.select(F.col(id_col).alias("id"), F.col("label").cast("double").alias("label")).where("label in (0, 1)")
+    share = EXAMPLES / max(EXAMPLES, known.count())
+    known = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    drawn = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .join(F.broadcast(known), "id").select("text", "label").checkpoint())  # known has about EXAMPLES rows at most
     lexicon = learn_lexicon(drawn)
     table = drawn.select("label", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) == 0).alias("calibrates"),
                          features(F.col("text"), lexicon).alias("x")).checkpoint()
