@@ -335,7 +335,7 @@ def table_schemas(frames: dict[str, DataFrame]) -> DataFrame:
         measures = [F.count(F.lit(1)).alias("row_count")]
         for f in schema.fields:
             raw = F.col(f.name) if f.name in stored else F.lit(None)
-            cast = raw.cast(f.dataType)
+            cast = raw.try_cast(f.dataType)  # a plain cast would stop at the first bad value
             measures += [F.count_if(cast.isNull()).alias(f"{f.name}__nulls"),
                          F.count_if(raw.isNotNull() & cast.isNull()).alias(f"{f.name}__failures"),
                          (F.max(F.length(cast)) if isinstance(f.dataType, T.StringType)

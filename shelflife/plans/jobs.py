@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.operators import approx, facts, lifecycle, models, quality, sales, warranty
 from shelflife.plans import loading, refresh, reports
-from shelflife.session import new_run_dir
+from shelflife.session import new_run_dir, resumable_run_dir
 from shelflife.sources.catalog import publish_tables as publish
 from shelflife.sources.csv import export_tables_csv
 from shelflife.sources.schemas import TABLE_SCHEMAS
@@ -332,41 +332,45 @@ def export_result_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.export_result_reports(read_tables(spark, folder), f"{run}/reports", run)
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.full_refresh(spark, folder, new_run_dir(spark, "refresh"))
+# The jobs below read feeds as streams. They keep their progress in `state`, by default a folder per job and source
+# under the shared work folder, and a rerun reads only what has arrived since.
 
 
-def incremental_sales_load(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.incremental_sales_load(spark, f"{folder}/store_sales.parquet", new_run_dir(spark, "sales-feed"))
+def full_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return refresh.full_refresh(spark, folder, state or resumable_run_dir(spark, "refresh", folder))
 
 
-def incremental_warranty_load(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.incremental_warranty_load(spark, f"{folder}/warranty.parquet", new_run_dir(spark, "claim-feed"))
+def incremental_sales_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return feeds.incremental_sales_load(spark, f"{folder}/store_sales.parquet", state or resumable_run_dir(spark, "sales-feed", folder))
 
 
-def streaming_first_seen_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.first_seen_sales(spark, f"{folder}/store_sales.parquet", new_run_dir(spark, "first-seen"))
+def incremental_warranty_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return feeds.incremental_warranty_load(spark, f"{folder}/warranty.parquet", state or resumable_run_dir(spark, "claim-feed", folder))
 
 
-def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_first_seen_sales(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return feeds.first_seen_sales(spark, f"{folder}/store_sales.parquet", state or resumable_run_dir(spark, "first-seen", folder))
+
+
+def streaming_daily_revenue(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     tables = read_tables(spark, folder)
-    return feeds.daily_revenue(spark, f"{folder}/store_sales.parquet", new_run_dir(spark, "daily-revenue"),
+    return feeds.daily_revenue(spark, f"{folder}/store_sales.parquet", state or resumable_run_dir(spark, "daily-revenue", folder),
                                tables.products, tables.stores)
 
 
-def streaming_store_weekly_units(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.store_weekly_units(spark, f"{folder}/store_sales.parquet", new_run_dir(spark, "weekly-units"))
+def streaming_store_weekly_units(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return feeds.store_weekly_units(spark, f"{folder}/store_sales.parquet", state or resumable_run_dir(spark, "weekly-units", folder))
 
 
-def streaming_claim_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_claim_spikes(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     tables = read_tables(spark, folder)
-    return feeds.claim_spikes(spark, f"{folder}/warranty.parquet", new_run_dir(spark, "claim-spikes"),
+    return feeds.claim_spikes(spark, f"{folder}/warranty.parquet", state or resumable_run_dir(spark, "claim-spikes", folder),
                               tables.store_sales)
 
 
-def streaming_claim_sale_join(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_claim_sale_join(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     return feeds.claim_sale_join(spark, f"{folder}/store_sales.parquet", f"{folder}/warranty.parquet",
-                                 new_run_dir(spark, "claim-sale-join"))
+                                 state or resumable_run_dir(spark, "claim-sale-join", folder))
 
 
 def store_segments(spark: SparkSession, folder: str) -> DataFrame:

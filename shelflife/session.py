@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,3 +59,8 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work folder for one run of a job."""
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def resumable_run_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder where a job keeps its progress on one source: the same for every run, so that a rerun resumes."""
+    return f"{shared_work_dir(spark)}/{purpose}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"

@@ -17,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelflife.functions.current import latest_per_key, one_copy_per_row
 from shelflife.functions.dates import week_start
@@ -27,6 +28,8 @@ from shelflife.streaming.state import KeyedTable, path_exists, write_once
 LATE_AFTER_DAYS = 4
 # A claim joins its sale when made within two years after it.
 CLAIM_WINDOW_DAYS = 730
+# How far apart a claim and a version of its sale may arrive: the claim window and a year for late rows and corrections.
+ARRIVAL_WINDOW_DAYS = CLAIM_WINDOW_DAYS + 366
 
 
 def stream_path(path: str) -> str:
@@ -91,18 +94,20 @@ def first_seen_sales(spark: SparkSession, source: str, target: str, files_per_ba
     are the state kept across restarts.
     """
     out = f"{target}/emitted"
+    emitted = T.StructType([*STORE_SALES.fields, T.StructField("batch_id", T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = (batch.groupBy("sale_id")
                  .agg(F.min(F.struct("loaded_at", "sale_date", "store_id", "product_id", "quantity")).alias("r"))
                  .select("sale_id", "r.*").select(*STORE_SALES.fieldNames()))
         if path_exists(spark, out):
-            earlier = spark.read.parquet(out).where(F.col("batch_id") < batch_id).select("sale_id")
+            # with a declared schema, as a stop during the first write leaves a folder without files
+            earlier = spark.read.schema(emitted).parquet(out).where(F.col("batch_id") < batch_id).select("sale_id")
             first = first.join(earlier, "sale_id", "left_anti")
         write_once(first, f"{out}/batch_id={batch_id}")
 
     run_to_end(read_feed(spark, source, STORE_SALES, files_per_batch), handle, f"{target}/checkpoint")
-    return spark.read.parquet(out).select(*STORE_SALES.fieldNames())
+    return spark.read.schema(emitted).parquet(out).select(*STORE_SALES.fieldNames())
 
 
 # ---------------------------------------------------------------- aggregates with corrections
@@ -220,23 +225,23 @@ def claim_sale_join(spark: SparkSession, sales_source: str, claims_source: str,
     """Join the claim feed to the sales feed, both streams, for claims within two years after the sale.
 
     Spark's stream-stream join keeps each side's rows in state only while a
-    partner can still arrive: watermarks on the sale and claim dates and the
-    range condition bound the state by the 730-day window. Every matching
-    (claim, sale version) pair is appended; the result keeps, per claim, the
-    pair with the newest sale version, which is the current sale.
+    partner can still arrive. Watermarks and the join's time range follow the
+    arrival times, which a wrong date in a row can't push ahead, and bound the
+    state to ARRIVAL_WINDOW_DAYS. A claim is paired with every version of its
+    sale, corrections to a null or impossible date included; the result takes
+    the newest version first and only then asks whether the claim is in time.
     """
     sales = (read_feed(spark, sales_source, STORE_SALES, files_per_batch)
-             .where(F.col("sale_date").isNotNull())
-             .select(F.col("sale_id").alias("s_sale_id"), "store_id", "product_id",
-                     F.col("loaded_at").alias("sale_loaded_at"), "sale_date",
-                     F.col("sale_date").cast("timestamp").alias("sale_time"))
-             .withWatermark("sale_time", f"{CLAIM_WINDOW_DAYS + LATE_AFTER_DAYS} days"))
+             .select(F.col("sale_id").alias("s_sale_id"), "store_id", "product_id", "sale_date",
+                     F.col("loaded_at").alias("sale_loaded_at"), F.col("loaded_at").cast("timestamp").alias("sale_arrival"))
+             .withWatermark("sale_arrival", f"{LATE_AFTER_DAYS} days"))
     claims = (read_feed(spark, claims_source, WARRANTY, files_per_batch)
               .where(F.col("claim_date").isNotNull() & F.col("sale_id").isNotNull())
-              .select("claim_id", "sale_id", "claim_date", F.col("claim_date").cast("timestamp").alias("claim_time"))
-              .withWatermark("claim_time", f"{LATE_AFTER_DAYS} days"))
-    window = ((F.col("s_sale_id") == F.col("sale_id")) & (F.col("claim_time") >= F.col("sale_time"))
-              & (F.col("claim_time") <= F.col("sale_time") + F.expr(f"INTERVAL {CLAIM_WINDOW_DAYS} DAYS")))
+              .select("claim_id", "sale_id", "claim_date", F.col("loaded_at").cast("timestamp").alias("claim_arrival"))
+              .withWatermark("claim_arrival", f"{LATE_AFTER_DAYS} days"))
+    apart = F.expr(f"INTERVAL {ARRIVAL_WINDOW_DAYS} DAYS")
+    window = ((F.col("s_sale_id") == F.col("sale_id")) & (F.col("claim_arrival") >= F.col("sale_arrival") - apart)
+              & (F.col("claim_arrival") <= F.col("sale_arrival") + apart))
     pairs = claims.join(sales, window, "inner").select(
         "claim_id", "sale_id", "store_id", "product_id", "claim_date", "sale_date", "sale_loaded_at")
     out = f"{target}/pairs"
@@ -250,8 +255,9 @@ def claim_sale_join(spark: SparkSession, sales_source: str, claims_source: str,
                                          "claim_date date, days_to_claim int")
     matched = spark.read.parquet(out)
     latest = latest_per_key(matched.drop("batch_id"), "claim_id", "sale_loaded_at")
-    return latest.select("claim_id", "sale_id", "store_id", "product_id", "claim_date",
-                         F.datediff("claim_date", "sale_date").alias("days_to_claim"))
+    days = F.datediff("claim_date", "sale_date")
+    return (latest.where(days.between(0, CLAIM_WINDOW_DAYS))
+            .select("claim_id", "sale_id", "store_id", "product_id", "claim_date", days.alias("days_to_claim")))
 
 
 __all__ = ["incremental_sales_load", "incremental_warranty_load", "first_seen_sales", "daily_revenue",
