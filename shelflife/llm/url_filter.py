@@ -88,7 +88,9 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], otherwise:
     mined = applies.groupBy("tokens").agg(
         F.max(F.struct("confidence", "support", "needed", -F.col("rule_id"), "implied"))["implied"].alias("implied"))
     sets = mined.select(F.col("tokens").alias("_tokens"), F.col("implied").alias("_implied"))
-    judged = judged.withColumn("_key", F.when(F.col("rule").isNull(), url_tokens(F.col("host"), F.col("path"))))
+    # pages that a listed rule decides need no lookup: keys of their own spread them over all tasks
+    own_key = F.array(F.monotonically_increasing_id().cast("string"))
+    judged = judged.withColumn("_key", F.when(F.col("rule").isNull(), url_tokens(F.col("host"), F.col("path"))).otherwise(own_key))
     return (judged.join(sets, F.col("_key") == F.col("_tokens"), "left")
             .withColumn("verdict", F.when(F.col("rule").isNotNull(), listed).otherwise(F.coalesce("_implied", F.lit(otherwise))))
             .drop("_key", "_tokens", "_implied"))
