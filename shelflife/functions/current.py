@@ -18,8 +18,8 @@ from shelflife.functions.dates import DEFAULT_CUTOFF, SALES_START
 from shelflife.sources.tables import RetailTables
 
 
-def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``.
+def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFrame:
+    """One row per ``key`` (one column or several): the row with the greatest ``version``.
 
     Written as an aggregate (``max_by`` of each column by ``version``) so that
     Spark combines rows map-side before the shuffle: a key re-sent millions of
@@ -29,8 +29,9 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     hash-partitioned by ``key`` for later joins on it. Rows equal in key and
     version are identical copies, so the columns always come from one row.
     """
-    others = [c for c in df.columns if c not in (key, version)]
-    return (df.groupBy(key)
+    keys = [key] if isinstance(key, str) else key
+    others = [c for c in df.columns if c not in (*keys, version)]
+    return (df.groupBy(*keys)
             .agg(F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in others])
             .select(*df.columns))
 
@@ -114,12 +115,42 @@ class CurrentView:
         return self.products.join(self.category, "category_id", how)
 
     def claims_with_sales(self, all_dates: bool = False) -> DataFrame:
-        """Current claims joined to their current sale (claims with no sale drop out)."""
-        sales = self.all_sales if all_dates else self.sales
+        """Current claims joined to their current sale (claims with no sale drop out).
+
+        Few sales have a claim, so the feed is cut down to those before its
+        latest versions are looked for.
+        """
+        sales = self.tables.store_sales
+        if not self.tables.deduplicated:
+            claimed = self.tables.warranty.select("sale_id").distinct()
+            sales = latest_per_key(sales.join(claimed, "sale_id", "left_semi"), "sale_id", "loaded_at")
+        if not all_dates:
+            sales = sales.where(in_window(F.col("sale_date"), self.start, self.cutoff))
         s = sales.select("sale_id", "sale_date", "store_id", "product_id", "quantity")
         c = self.claims.select("claim_id", "claim_date", "sale_id", "repair_status")
         return c.join(s, "sale_id", "inner")
 
+    def sales_with_claim_days(self, claims: DataFrame | None = None) -> DataFrame:
+        """Current sales, each once, with ``claim_days``: (claim_date, claims) for every day with claims on or after the sale.
+
+        ``claims`` may narrow down which claims count. They are counted per day
+        first, so a sale's list is never longer than the calendar. It is null
+        for a sale without any claim.
+        """
+        per_day = ((self.claims if claims is None else claims).where("claim_date IS NOT NULL AND sale_id IS NOT NULL")
+                   .groupBy("sale_id", "claim_date").agg(F.count(F.lit(1)).alias("claims")))
+        per_sale = per_day.groupBy("sale_id").agg(F.collect_list(F.struct("claim_date", "claims")).alias("claim_days"))
+        in_time = F.filter("claim_days", lambda day: day["claim_date"] >= F.col("sale_date"))
+        return self.sales.join(per_sale, "sale_id", "left").withColumn("claim_days", in_time)
+
+    @cached_property
+    def physical_stores(self) -> DataFrame:
+        """Stores with the id of their physical store: the smallest of those with equal name, city and country, nulls equal."""
+        place = ["store_name", "city", "country"]
+        first = self.stores.groupBy(*place).agg(F.min("store_id").alias("canonical_store_id")).alias("first")
+        same = [F.col(f"id.{c}").eqNullSafe(F.col(f"first.{c}")) for c in place]
+        return self.stores.alias("id").join(first, same).select("id.*", "canonical_store_id")
+
 
 def current_tables(tables: RetailTables) -> RetailTables:
     """The current rows of every table as a bundle flagged as deduplicated."""

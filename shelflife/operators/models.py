@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from shelflife.functions.current import CurrentView
 from shelflife.functions.dates import DEFAULT_CUTOFF, SALES_START, month_index, month_start
 from shelflife.functions.rules import valid_claim
-from shelflife.operators.quality import _physical_store
 from shelflife.sources.tables import RetailTables
 
 MONTHS = list(range(1, 13))
@@ -39,7 +38,7 @@ def _full_months(v: CurrentView) -> DataFrame:
 def store_profiles(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date = SALES_START) -> DataFrame:
     """Per physical store: total units and the share of units in each calendar month (1-12)."""
     v = CurrentView(tables, cutoff, start)
-    stores = _physical_store(v.stores)
+    stores = v.physical_stores
     per_store = (_full_months(v).groupBy("store_id", F.month("sale_date").alias("month"))
                  .agg(F.sum("quantity").alias("units")))
     per_physical = (per_store.join(stores.select("store_id", "canonical_store_id"), "store_id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,13 +203,6 @@ def non_physical_claims(tables: RetailTables, non_physical=NON_PHYSICAL) -> Data
             .orderBy(F.desc("claim_count"), "category_name"))
 
 
-def _physical_store(stores: DataFrame) -> DataFrame:
-    """Stores with the canonical id of their physical store (smallest id of equal
-    name, city and country; nulls compare equal)."""
-    w = Window.partitionBy("store_name", "city", "country")
-    return stores.withColumn("canonical_store_id", F.min("store_id").over(w))
-
-
 def duplicate_stores(tables: RetailTables) -> DataFrame:
     """Physical stores listed under several ids, with the ids joined in binary order."""
     v = CurrentView(tables)
@@ -223,7 +216,7 @@ def duplicate_stores(tables: RetailTables) -> DataFrame:
 def store_identity_map(tables: RetailTables) -> DataFrame:
     """Every store id with the canonical id of its physical store."""
     v = CurrentView(tables)
-    return (_physical_store(v.stores)
+    return (v.physical_stores
             .select("store_id", "canonical_store_id",
                     (F.col("store_id") == F.col("canonical_store_id")).alias("is_canonical"))
             .orderBy("store_id"))

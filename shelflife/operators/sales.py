@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflife.functions.current import CurrentView
+from shelflife.functions.current import CurrentView, in_window, latest_per_key
 from shelflife.functions.dates import (DEFAULT_CUTOFF, SALES_START, before_year, day_of_year,
                                        days_in_year, month_start)
 from shelflife.functions.ratios import (money, money_percentage, percentage, rounded_quotient,
@@ -368,3 +368,84 @@ def country_category_share(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOF
             .select("country", "category_name", money(F.col("revenue")).alias("revenue"),
                     money_percentage(F.col("revenue"), F.col("country_revenue")).alias("share_pct"))
             .orderBy("country", F.desc_nulls_last("revenue"), "category_name"))
+
+
+def store_revenue_concentration(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF,
+                                start: dt.date = SALES_START) -> DataFrame:
+    """Share of each country's revenue taken by its top physical store; of equal ones that with the smallest id."""
+    v = _view(tables, cutoff, start)
+    per_store = (_units_by(v.sales, "store_id", "product_id").join(v.products.select("product_id", "price"), "product_id")
+                 .groupBy("store_id").agg(F.sum(F.col("units") * F.col("price")).alias("revenue"))
+                 .join(v.physical_stores, "store_id")
+                 .groupBy("canonical_store_id", "store_name", "city", "country").agg(money(F.sum("revenue")).alias("revenue"))
+                 .where("revenue IS NOT NULL"))
+    top = F.min_by(F.struct("canonical_store_id", "store_name", "city", "revenue"), F.struct(-F.col("revenue"), "canonical_store_id"))
+    return (per_store.groupBy("country")
+            .agg(F.count(F.lit(1)).alias("stores_with_revenue"), top.alias("top"), money(F.sum("revenue")).alias("country_revenue"))
+            .select("country", "stores_with_revenue", "top.canonical_store_id", "top.store_name", "top.city",
+                    F.col("top.revenue").alias("top_store_revenue"), "country_revenue",
+                    money_percentage(F.col("top.revenue"), F.col("country_revenue")).alias("top_store_share_pct"))
+            .orderBy("country"))
+
+
+def like_for_like_growth(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date = SALES_START) -> DataFrame:
+    """Yearly revenue growth per country over physical stores with sales in every month of the year and the year before.
+
+    Openings and closures don't distort it. Only full years before the cutoff's year are compared.
+    """
+    v = _view(tables, cutoff, start)
+    months = _units_by(v.sales.where(before_year(F.col("sale_date"), cutoff.year)), "store_id", "product_id",
+                       month_start(F.col("sale_date")).alias("sale_month"))
+    whole_years = (months.join(v.products.select("product_id", "price"), "product_id").join(v.physical_stores, "store_id")
+                   .groupBy("canonical_store_id", "country", F.year("sale_month").alias("sale_year"))
+                   .agg(F.coalesce(money(F.sum(F.col("units") * F.col("price"))), F.lit(0)).alias("revenue"),
+                        F.count_distinct(F.month("sale_month")).alias("months"))
+                   .where("months = 12"))
+    by_year = Window.partitionBy("canonical_store_id").orderBy("sale_year")
+    compared = (whole_years.withColumns({"previous_revenue": F.lag("revenue").over(by_year),
+                                         "previous_year": F.lag("sale_year").over(by_year)})
+                .where("previous_year = sale_year - 1"))
+    return (compared.groupBy("country", "sale_year")
+            .agg(F.count(F.lit(1)).alias("stores_compared"), money(F.sum("previous_revenue")).alias("previous_revenue"),
+                 money(F.sum("revenue")).alias("revenue"))
+            .withColumn("growth_pct", money_percentage(F.col("revenue") - F.col("previous_revenue"), F.col("previous_revenue")))
+            .orderBy("country", "sale_year"))
+
+
+def restated_monthly_revenue(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date = SALES_START,
+                             close_day: int = 4) -> DataFrame:
+    """Each month's revenue as known when it closed against what it is now, split into late sales and corrections.
+
+    A month closes at the start of close_day in the next month. Of a sale's
+    versions only the last before each closing can matter, so those are kept
+    first: whatever is re-sent, a sale has at most one row per closing.
+    """
+    v = _view(tables, cutoff, start)
+    # the first month whose closing a row is in time for
+    closing = month_start(F.date_sub(F.to_date("loaded_at"), close_day - 1))
+    versions = latest_per_key(tables.store_sales.select("sale_id", "sale_date", "product_id", "quantity", "loaded_at")
+                              .withColumn("closing", closing), ["sale_id", "closing"], "loaded_at")
+    following = F.lead("closing").over(Window.partitionBy("sale_id").orderBy("closing"))
+    counted = (versions.withColumns({"sale_month": month_start(F.col("sale_date")), "following": following})
+               .where(F.col("sale_date").isNotNull() & in_window(F.col("sale_date"), start, cutoff))
+               .withColumns({"reported": (F.col("closing") <= F.col("sale_month"))
+                             & (F.col("following").isNull() | (F.col("following") > F.col("sale_month"))),
+                             "current": F.col("following").isNull()})
+               .withColumn("in_time", F.max("reported").over(Window.partitionBy("sale_id", "sale_month")))
+               .where("reported OR current"))
+
+    def units_if(condition: str):
+        return F.sum(F.when(F.expr(condition), F.col("quantity")))
+
+    per_product = counted.groupBy("sale_month", "product_id").agg(
+        units_if("reported").alias("reported"), units_if("current AND NOT in_time").alias("late"), units_if("current").alias("current"))
+
+    def revenue_of(units: str):
+        return money(F.coalesce(F.sum(F.col(units) * F.col("price")), F.lit(0)))
+
+    reported, late, current = (F.col(f"{kind}_revenue") for kind in ("reported", "late", "current"))
+    return (per_product.join(v.products.select("product_id", "price"), "product_id", "left").groupBy("sale_month")
+            .agg(*[revenue_of(kind).alias(f"{kind}_revenue") for kind in ("reported", "late", "current")])
+            .select("sale_month", "reported_revenue", "late_revenue", money(current - reported - late).alias("correction_revenue"),
+                    "current_revenue", money_percentage(current - reported, reported).alias("change_pct"))
+            .orderBy("sale_month"))

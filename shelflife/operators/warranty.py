@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflife.functions.current import CurrentView
-from shelflife.functions.dates import DEFAULT_CUTOFF, SALES_START
+from shelflife.functions.dates import DEFAULT_CUTOFF, SALES_START, month_index, month_start
 from shelflife.functions.ratios import money, percentage, rounded_quotient
 from shelflife.functions.rules import (NON_PHYSICAL, NOT_FREE, free_repair, launch_cohort, physical,
                                        valid_claim, valid_sale)
@@ -32,6 +32,12 @@ def _valid_claims(v: CurrentView) -> DataFrame:
             .withColumn("days", F.datediff("claim_date", "sale_date")))
 
 
+def _claim_count() -> Column:
+    """How many valid claims a sale of ``sales_with_claim_days`` has."""
+    count = F.aggregate("claim_days", F.lit(0).cast("bigint"), lambda total, day: total + day["claims"])
+    return F.coalesce(count, F.lit(0))
+
+
 def time_to_failure(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date = SALES_START,
                     non_physical=NON_PHYSICAL) -> DataFrame:
     """Mean days from sale to valid claim per physical category (2 places, exact)."""
@@ -51,17 +57,14 @@ def store_claim_ratio(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF,
                       start: dt.date = SALES_START) -> DataFrame:
     """Valid claims per 100 units sold per physical store, store ids merged.
 
-    Store ids with equal name, city and country are one physical store.
-    Units and claims are summed per store id first and only then merged, so
-    a sale with several claims never repeats its units.
+    Store ids with equal name, city and country are one physical store. Sales
+    are read once: each carries its own number of claims, so a sale with
+    several claims never repeats its units.
     """
     v = CurrentView(tables, cutoff, start)
-    units = v.sales.groupBy("store_id").agg(F.sum("quantity").alias("units"))
-    claims = _valid_claims(v).groupBy("store_id").agg(F.count(F.lit(1)).alias("claims"))
-    per_store = (units.join(claims, "store_id", "left").join(v.stores, "store_id")
-                 .groupBy("store_name", "city", "country")
-                 .agg(F.sum("units").alias("total_units_sold"),
-                      F.coalesce(F.sum("claims"), F.lit(0)).cast("bigint").alias("total_claims")))
+    per_id = v.sales_with_claim_days().groupBy("store_id").agg(F.sum("quantity").alias("units"), F.sum(_claim_count()).alias("claims"))
+    per_store = (per_id.join(v.stores, "store_id").groupBy("store_name", "city", "country")
+                 .agg(F.sum("units").alias("total_units_sold"), F.sum("claims").alias("total_claims")))
     return (per_store.select("store_name", "country", "total_units_sold", "total_claims",
                              percentage(F.col("total_claims"), F.col("total_units_sold"))
                              .alias("warranty_claim_ratio"))
@@ -139,13 +142,10 @@ def claim_rate_by_product(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF
                           start: dt.date = SALES_START) -> DataFrame:
     """Sales, units and valid claims per 100 units for every product id with sales."""
     v = CurrentView(tables, cutoff, start)
-    sold = v.sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("sales_count"),
-                                             F.sum("quantity").alias("units"))
-    claimed = _valid_claims(v).groupBy("product_id").agg(F.count(F.lit(1)).alias("claims"))
+    sold = v.sales_with_claim_days().groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("quantity").alias("units"), F.sum(_claim_count()).alias("valid_claims"))
     return (sold.join(v.products.select("product_id", "product_name"), "product_id")
-            .join(claimed, "product_id", "left")
-            .select("product_id", "product_name", "sales_count", "units",
-                    F.coalesce(F.col("claims"), F.lit(0)).cast("bigint").alias("valid_claims"))
+            .select("product_id", "product_name", "sales_count", "units", "valid_claims")
             .withColumn("claims_per_100_units", percentage(F.col("valid_claims"), F.col("units")))
             .orderBy("product_id"))
 
@@ -199,3 +199,103 @@ def claims_per_sale_distribution(tables: RetailTables, cutoff: dt.date = DEFAULT
     return (counted.groupBy(F.coalesce(F.col("claims"), F.lit(0)).cast("int").alias("claims_per_sale"))
             .agg(F.count(F.lit(1)).alias("sale_count"))
             .orderBy("claims_per_sale"))
+
+
+def store_claim_ratio_by_year(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF,
+                              start: dt.date = SALES_START) -> DataFrame:
+    """Valid claims per 100 units sold, per physical store and year of the sale."""
+    v = CurrentView(tables, cutoff, start)
+    per_id = (v.sales_with_claim_days().where("sale_date IS NOT NULL").groupBy("store_id", F.year("sale_date").alias("sale_year"))
+              .agg(F.sum("quantity").alias("units"), F.sum(_claim_count()).alias("claims")))
+    return (per_id.join(v.physical_stores, "store_id")
+            .groupBy("canonical_store_id", "store_name", "city", "country", "sale_year")
+            .agg(F.sum("units").alias("total_units_sold"), F.sum("claims").alias("total_claims"))
+            .withColumn("warranty_claim_ratio", percentage(F.col("total_claims"), F.col("total_units_sold")))
+            .orderBy("canonical_store_id", "sale_year"))
+
+
+def category_return_lag_trend(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date = SALES_START,
+                              non_physical=NON_PHYSICAL) -> DataFrame:
+    """Median days from sale to valid claim per physical category and year of the sale.
+
+    Recent years can look faster, as their later claims are still to come.
+    """
+    v = CurrentView(tables, cutoff, start)
+    categories = v.product_category("inner").where(physical(F.col("category_name"), non_physical))
+    return (_valid_claims(v).join(categories.select("product_id", "category_name"), "product_id")
+            .groupBy("category_name", F.year("sale_date").alias("sale_year"))
+            .agg(F.median("days").alias("median_days_to_claim"), F.count(F.lit(1)).alias("claims_used"))
+            .orderBy("category_name", "sale_year"))
+
+
+def claim_free_share(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date = SALES_START,
+                     horizons=(30, 90, 180, 365, 730, 1095), non_physical=NON_PHYSICAL) -> DataFrame:
+    """Share of sales still without a claim after set numbers of days, per physical category and year of the sale.
+
+    A Kaplan-Meier estimate: a sale counts only for as long as it has been
+    watched, so recent sales don't look better than they are. Sales are counted
+    per day of their first claim (or of the end of watching) before anything
+    else, so the curves are computed from at most one entry per calendar day.
+    """
+    v = CurrentView(tables, cutoff, start)
+    seen = F.filter("claim_days", lambda day: day["claim_date"] <= F.lit(cutoff))
+    first_claim = F.array_min(F.transform(seen, lambda day: day["claim_date"]))
+    watched = v.sales_with_claim_days().where("sale_date IS NOT NULL").select(
+        "product_id", F.year("sale_date").alias("sale_year"), first_claim.isNotNull().cast("int").alias("claimed"),
+        F.datediff(F.coalesce(first_claim, F.lit(cutoff)), "sale_date").alias("days"))
+    per_product = watched.groupBy("product_id", "sale_year", "days").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("claimed").alias("claimed"))
+    categories = v.product_category("inner").where(physical(F.col("category_name"), non_physical))
+    per_day = (per_product.join(categories.select("product_id", "category_name"), "product_id")
+               .groupBy("category_name", "sale_year", "days").agg(F.sum("sales").alias("sales"), F.sum("claimed").alias("claimed")))
+    still = Window.partitionBy("category_name", "sale_year").orderBy(F.desc("days"))
+    curves = (per_day.withColumn("at_risk", F.sum("sales").over(still)).groupBy("category_name", "sale_year")
+              .agg(F.array_sort(F.collect_list(F.struct("days", "sales", "claimed", "at_risk"))).alias("curve"))
+              .withColumn("horizon_days", F.explode(F.array(*map(F.lit, horizons)))))
+    until = F.filter("curve", lambda d: d["days"] <= F.col("horizon_days"))
+    beyond = F.filter("curve", lambda d: d["days"] >= F.col("horizon_days"))
+    none = F.lit(0).cast("bigint")
+    return (curves.select("category_name", "sale_year", "horizon_days",
+                          F.aggregate(beyond, none, lambda n, d: n + d["sales"]).alias("sales_at_risk"),
+                          F.aggregate(until, none, lambda n, d: n + d["claimed"]).alias("claimed_sales"),
+                          F.aggregate(until, F.lit(100.0), lambda pct, d: pct * (1 - d["claimed"] / d["at_risk"])).alias("claim_free_pct"))
+            .where("sales_at_risk > 0").orderBy("category_name", "sale_year", "horizon_days"))
+
+
+def warranty_reserve(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date = SALES_START,
+                     non_physical=NON_PHYSICAL, not_free=NOT_FREE) -> DataFrame:
+    """Cost of free repairs still to come on goods sold, per physical category and sale month, up to the last full month.
+
+    What a sale costs at each age in months is learned from all sale months
+    that have reached the age. A month's reserve adds up the ages that it has
+    yet to reach, up to the oldest one seen.
+    """
+    month_end = cutoff.replace(day=1) - dt.timedelta(days=1)
+    last_month, oldest = month_index(F.lit(month_end)), 12 * (month_end.year - start.year) + month_end.month - start.month
+    v = CurrentView(tables, month_end, start)
+    free = v.claims.where(free_repair(F.col("repair_status"), not_free) & (F.col("claim_date") <= F.lit(month_end)))
+    # one entry for the sale itself, without an age, and one for each day with claims
+    the_sale = F.array(F.struct(F.lit(None).cast("int").alias("age"), F.lit(1).cast("bigint").alias("sales"), F.lit(0).cast("bigint").alias("claims")))
+    its_claims = F.transform("claim_days", lambda day: F.struct(
+        (month_index(day["claim_date"]) - month_index(F.col("sale_date"))).alias("age"), F.lit(0).cast("bigint").alias("sales"), day["claims"].alias("claims")))
+    per_product = (v.sales_with_claim_days(free).where("sale_date IS NOT NULL")
+                   .select("product_id", month_start(F.col("sale_date")).alias("sale_month"),
+                           F.inline(F.concat(the_sale, F.coalesce(its_claims, F.array()))))
+                   .groupBy("product_id", "sale_month", "age").agg(F.sum("sales").alias("sales"), F.sum("claims").alias("claims")))
+    categories = v.product_category("inner").where(physical(F.col("category_name"), non_physical))
+    by_age = (per_product.join(categories.select("product_id", "category_name", "price"), "product_id")
+              .groupBy("category_name", "sale_month", "age")
+              .agg(F.sum("sales").alias("sales"), F.sum(F.col("claims") * F.coalesce("price", F.lit(0))).alias("cost")))
+    months = (by_age.groupBy("category_name", "sale_month")
+              .agg(F.sum("sales").alias("sales_count"), money(F.sum("cost")).alias("cost_to_date"))
+              .withColumn("reached", last_month - month_index(F.col("sale_month"))))
+    costs = by_age.where("age IS NOT NULL").groupBy("category_name", "age").agg(F.sum("cost").alias("cost"))
+    rates = (costs.join(months.select("category_name", "reached", "sales_count"), "category_name").where("reached >= age")
+             .groupBy("category_name", "age").agg((F.first("cost").cast("double") / F.sum("sales_count")).alias("rate")))
+    to_come = (months.select("category_name", "sale_month", "reached").join(rates, "category_name")
+               .where((F.col("age") > F.col("reached")) & (F.col("age") <= oldest))
+               .groupBy("category_name", "sale_month").agg(F.sum("rate").alias("rate")))
+    return (months.join(to_come, ["category_name", "sale_month"], "left")
+            .select("category_name", "sale_month", "sales_count", "cost_to_date",
+                    (F.col("sales_count") * F.coalesce("rate", F.lit(0.0))).alias("reserve"))
+            .orderBy("category_name", "sale_month"))

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.operators import approx, facts, lifecycle, models, quality, sales, warranty
-from shelflife.plans import loading, refresh, reports
+from shelflife.operators import approx, assortment, facts, lifecycle, models, quality, sales, warranty
+from shelflife.plans import loading, refresh, repairs, reports
 from shelflife.session import new_run_dir, resumable_run_dir
 from shelflife.sources.catalog import publish_tables as publish
 from shelflife.sources.csv import export_tables_csv
@@ -86,6 +86,18 @@ def country_category_share(spark: SparkSession, folder: str) -> DataFrame:
     return sales.country_category_share(read_tables(spark, folder))
 
 
+def store_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.store_revenue_concentration(read_tables(spark, folder))
+
+
+def like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.like_for_like_growth(read_tables(spark, folder))
+
+
+def restated_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.restated_monthly_revenue(read_tables(spark, folder))
+
+
 def new_product_dependency(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.new_product_dependency(read_tables(spark, folder))
 
@@ -246,6 +258,26 @@ def claims_per_sale_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return warranty.claims_per_sale_distribution(read_tables(spark, folder))
 
 
+def store_claim_ratio_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return warranty.store_claim_ratio_by_year(read_tables(spark, folder))
+
+
+def category_return_lag_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return warranty.category_return_lag_trend(read_tables(spark, folder))
+
+
+def claim_free_share(spark: SparkSession, folder: str) -> DataFrame:
+    return warranty.claim_free_share(read_tables(spark, folder))
+
+
+def warranty_reserve(spark: SparkSession, folder: str) -> DataFrame:
+    return warranty.warranty_reserve(read_tables(spark, folder))
+
+
+def assortment_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return assortment.assortment_suggestions(read_tables(spark, folder))
+
+
 def approx_distinct_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_distinct_products_per_store(read_tables(spark, folder))
 
@@ -298,6 +330,14 @@ def quarantine_invalid_claims(spark: SparkSession, folder: str) -> DataFrame:
     return loading.quarantine_invalid_claims(read_tables(spark, folder), new_run_dir(spark, "claims-quarantine"))
 
 
+def merge_duplicate_stores(spark: SparkSession, folder: str) -> DataFrame:
+    return repairs.merge_duplicate_stores(read_tables(spark, folder), new_run_dir(spark, "merged-stores"))
+
+
+def recover_quarantined_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return repairs.recover_quarantined_sales(read_tables(spark, folder), new_run_dir(spark, "recovered-sales"))
+
+
 def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """The wide sales fact, written partitioned by sale year and read back."""
     path = f"{new_run_dir(spark, 'sales-fact')}/sales_fact"

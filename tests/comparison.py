@@ -16,6 +16,8 @@ def normalise(value):
         return float(value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, float):
+        return float(f"{value:.11g}")  # sums of doubles may differ in their last digits
     if isinstance(value, bool):
         return value
     if isinstance(value, int):
