@@ -115,20 +115,22 @@ class CurrentView:
         return self.products.join(self.category, "category_id", how)
 
     def claims_with_sales(self, all_dates: bool = False) -> DataFrame:
-        """Current claims joined to their current sale (claims with no sale drop out).
+        """Current claims joined to their current sale (claims with no sale drop out)."""
+        s = self.claimed_sales(all_dates).select("sale_id", "sale_date", "store_id", "product_id", "quantity")
+        c = self.claims.select("claim_id", "claim_date", "sale_id", "repair_status")
+        return c.join(s, "sale_id", "inner")
+
+    def claimed_sales(self, all_dates: bool = False) -> DataFrame:
+        """Current sales that have a claim.
 
-        Few sales have a claim, so the feed is cut down to those before its
-        latest versions are looked for.
+        They are few, so the feed is cut down to them before its latest
+        versions are looked for.
         """
         sales = self.tables.store_sales
         if not self.tables.deduplicated:
             claimed = self.tables.warranty.select("sale_id").distinct()
             sales = latest_per_key(sales.join(claimed, "sale_id", "left_semi"), "sale_id", "loaded_at")
-        if not all_dates:
-            sales = sales.where(in_window(F.col("sale_date"), self.start, self.cutoff))
-        s = sales.select("sale_id", "sale_date", "store_id", "product_id", "quantity")
-        c = self.claims.select("claim_id", "claim_date", "sale_id", "repair_status")
-        return c.join(s, "sale_id", "inner")
+        return sales if all_dates else sales.where(in_window(F.col("sale_date"), self.start, self.cutoff))
 
     def sales_with_claim_days(self, claims: DataFrame | None = None) -> DataFrame:
         """Current sales, each once, with ``claim_days``: (claim_date, claims) for every day with claims on or after the sale.

@@ -93,8 +93,9 @@ def stratified_sample(df: DataFrame, strata: str, key: str, fraction: float, see
     executor picks the same rows. A stratum keeps its k smallest random keys.
     To find the cut without sorting a whole stratum in one task, keys are
     counted per (stratum, top-bits bucket); the cumulative counts fix the
-    bucket holding the k-th key, every lower bucket is taken whole, and only
-    the rows of that one bucket are ranked.
+    bucket holding the k-th key, and only rows up to that bucket, about the
+    sample itself, are shuffled and ranked within their bucket. Strata should
+    be few, like countries.
     """
     shift = 64 - _SAMPLE_BUCKET_BITS
     keyed = (df.withColumn("_rand", F.xxhash64(F.lit(seed), F.col(key)))
@@ -108,12 +109,11 @@ def stratified_sample(df: DataFrame, strata: str, key: str, fraction: float, see
            .withColumn("_before", F.col("_upto") - F.col("_c"))
            .where((F.col("_before") < F.col("_k")) & (F.col("_upto") >= F.col("_k")))
            .select(strata, F.col("_bucket").alias("_cut_bucket"), (F.col("_k") - F.col("_before")).alias("_need")))
-    with_cut = keyed.join(cut, keyed[strata].eqNullSafe(cut[strata]), "inner").drop(cut[strata])
-    whole = with_cut.where(F.col("_bucket") < F.col("_cut_bucket"))
-    edge = with_cut.where(F.col("_bucket") == F.col("_cut_bucket"))
-    edge_rank = F.row_number().over(Window.partitionBy(strata).orderBy("_rand", key))
-    edge_kept = edge.withColumn("_r", edge_rank).where(F.col("_r") <= F.col("_need")).drop("_r")
-    return whole.unionByName(edge_kept).drop("_rand", "_bucket", "_cut_bucket", "_need")
+    # one row per stratum, so the broadcast is as small as the list of strata
+    kept = (keyed.join(F.broadcast(cut.withColumnRenamed(strata, "_stratum")), F.col(strata).eqNullSafe(F.col("_stratum")))
+            .where("_bucket <= _cut_bucket"))
+    place = F.row_number().over(Window.partitionBy(strata, "_bucket").orderBy("_rand", key))
+    return (kept.withColumn("_place", place).where("_bucket < _cut_bucket OR _place <= _need").select(df.columns))
 
 
 def stratified_sales_sample(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date = SALES_START,

@@ -108,12 +108,17 @@ def impossible_dates_audit(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOF
                            start: dt.date = SALES_START) -> DataFrame:
     """Current rows with impossible or out-of-range dates, seven checks."""
     v = CurrentView(tables, cutoff, start)
-    sales = v.all_sales.join(v.products.select("product_id", "launch_date"), "product_id", "left")
-    claims = v.claims.join(v.all_sales.select("sale_id", "sale_date"), "sale_id", "left")
+    per_day = v.all_sales.groupBy("product_id", "sale_date").agg(F.count(F.lit(1)).alias("n"))
+    sales = per_day.join(v.products.select("product_id", "launch_date"), "product_id", "left")
+    claims = v.claims.join(v.claimed_sales(all_dates=True).select("sale_id", "sale_date"), "sale_id", "left")
     lo, hi = F.lit(start), F.lit(cutoff)
-    s = sales.agg(F.count_if(F.col("sale_date") < lo).alias("before_start"),
-                  F.count_if(F.col("sale_date") > hi).alias("after_cutoff"),
-                  F.count_if(F.col("sale_date") < F.col("launch_date")).alias("before_launch"))
+
+    def sales_if(test: Column) -> Column:
+        return F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0))
+
+    s = sales.agg(sales_if(F.col("sale_date") < lo).alias("before_start"),
+                  sales_if(F.col("sale_date") > hi).alias("after_cutoff"),
+                  sales_if(F.col("sale_date") < F.col("launch_date")).alias("before_launch"))
     c = claims.agg(F.count_if(F.col("claim_date") < lo).alias("before_start"),
                    F.count_if(F.col("claim_date") > hi).alias("after_cutoff"),
                    F.count_if(F.col("claim_date") < F.col("sale_date")).alias("before_sale"))
@@ -187,7 +192,7 @@ def prelaunch_revenue_share(tables: RetailTables, year: int = DEFAULT_YEAR) -> D
 def claims_before_sale_rate(tables: RetailTables) -> DataFrame:
     """Share of all current claims dated before the sale they refer to."""
     v = CurrentView(tables)
-    joined = v.claims.join(v.all_sales.select("sale_id", "sale_date"), "sale_id", "left")
+    joined = v.claims.join(v.claimed_sales(all_dates=True).select("sale_id", "sale_date"), "sale_id", "left")
     return (joined.agg(F.count_if(F.col("claim_date") < F.col("sale_date")).alias("invalid_claims"),
                        F.count(F.lit(1)).alias("total_claims"))
             .withColumn("pct_invalid", percentage(F.col("invalid_claims"), F.col("total_claims"))))
@@ -283,7 +288,7 @@ def data_quality_audit(tables: RetailTables) -> DataFrame:
     Each table's row checks are one pass summed without a shuffle (the parent
     lookups are small per-key aggregates). The claims' lookup into sales is a
     narrow per-sale aggregate (sale present, latest sale date), so the sales
-    table is read once in full and once for two columns.
+    table is read once in full, once for two columns and once for its key.
     """
     fks = {}
     for child, fk, parent, pk in FOREIGN_KEYS:

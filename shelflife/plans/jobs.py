@@ -310,7 +310,7 @@ def table_schemas(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The five raw tables written unchanged into the ``retail`` database."""
-    return publish(read_tables(spark, folder), "retail", f"{new_run_dir(spark, 'publish')}/retail.db")
+    return publish(read_tables(spark, folder), "retail")
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,7 @@ def load_retail_tables(tables: RetailTables, database: str, work_dir: str) -> Da
     + rows_loaded for every table.
     """
     spark = tables.category.sparkSession
-    ensure_database(spark, database, f"{work_dir}/{database}.db")
+    ensure_database(spark, database)
     parents = {}
     for child, fk, parent, pk in FOREIGN_KEYS:
         parents.setdefault(child, []).append((fk, parent, pk))

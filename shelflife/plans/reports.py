@@ -72,7 +72,7 @@ def run_report(tables: RetailTables, analyses: dict[str, Analysis], database: st
     """Run each analysis in order on one materialised copy of the current rows and
     replace the table named after it; return (output_name, row_count)."""
     spark = tables.category.sparkSession
-    ensure_database(spark, database, f"{work_dir}/{database}.db")
+    ensure_database(spark, database)
     current = tables if tables.deduplicated else materialize_current(tables, f"{work_dir}/current")
     counts = [(name, write_table(analysis(current), database, name)) for name, analysis in analyses.items()]
     return counts_frame(spark, "output_name", counts)

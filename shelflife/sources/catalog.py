@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.sources.schemas import TABLE_SCHEMAS
@@ -9,9 +11,13 @@ from shelflife.sources.tables import RetailTables
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create the database if absent, optionally at a given shared location."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    """Create the database if absent, at the given location or in a folder of its own in the warehouse.
+
+    Without a lasting catalog, files of an earlier session may lie under the
+    plain name; a new folder leaves them alone.
+    """
+    location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}-{uuid.uuid4().hex[:12]}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
 def write_table(df: DataFrame, database: str, name: str, partition_by: list[str] | None = None) -> int:

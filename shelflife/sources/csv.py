@@ -35,15 +35,14 @@ def load_csv_tables(spark: SparkSession, folder: str, **options) -> RetailTables
                                    for name, schema in TABLE_SCHEMAS.items()})
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def export_csv(df: DataFrame, path: str) -> None:
     """Write a report as CSV: header row, every field quoted, ISO dates, replacing earlier output.
 
-    Reports are small ordered results; with ``single_file`` the sorted rows
-    are gathered into one file, keeping their order.
+    Sorted rows keep their order over the part files, taken by name; a small
+    report is one file.
     """
-    out = df.coalesce(1) if single_file else df
     # The CSV writer trims surrounding spaces unless told not to; text is written as stored.
-    (out.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+    (df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("nullValue", NULL_MARKER).csv(path))
@@ -66,6 +65,6 @@ def export_tables_csv(tables: RetailTables, folder: str) -> DataFrame:
     counts = []
     for name, df in tables.by_name().items():
         path = f"{folder}/{name}.csv"
-        export_csv(df, path, single_file=False)
+        export_csv(df, path)
         counts.append((name, load_csv(spark, path, TABLE_SCHEMAS[name]).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

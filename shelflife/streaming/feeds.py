@@ -188,23 +188,27 @@ def claim_spikes(spark: SparkSession, source: str, target: str, sales: DataFrame
     Claims repeat only as identical copies, so each claim id counts once: a
     keyed table of seen claims filters repeats across batches. A product week
     is recorded in the alert log in the batch where its count reaches the
-    threshold, so it is emitted once.
+    threshold, so it is emitted once. A batch looks up only the sales that its
+    own claims name, and counts are stored by week, so that it reads those of
+    its own weeks: on-time claims are never more than a few days old.
     """
     seen = KeyedTable(spark, f"{target}/seen", "claim_id", "loaded_at", WARRANTY, buckets)
     counts_path = f"{target}/counts"
     alerts_path = f"{target}/alerts"
-    current_sales = latest_per_key(sales, "sale_id", "loaded_at").select("sale_id", "sale_date", "product_id")
+    stored = "product_id string, claims bigint, batch_id bigint, week_start date"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = on_time(batch, "claim_date")
-        delta_path = f"{counts_path}/batch_id={batch_id}"
-        if not path_exists(spark, f"{delta_path}/_SUCCESS"):
-            new_claims = seen.changes(rows).where(F.col("prior_claim_id").isNull())
-            matched = (new_claims.select("claim_id", "claim_date", "sale_id").join(current_sales, "sale_id")
-                       .where(F.col("claim_date") >= F.col("sale_date")))
-            write_once(matched.groupBy("product_id", week_start(F.col("claim_date")).alias("week_start"))
-                       .agg(F.count(F.lit(1)).alias("claims")), delta_path)
-        totals = (spark.read.parquet(counts_path).where(F.col("batch_id") <= batch_id)
+        new_claims = seen.changes(rows).where(F.col("prior_claim_id").isNull()).select("claim_id", "claim_date", "sale_id")
+        named = sales.join(new_claims.select("sale_id").distinct(), "sale_id", "left_semi")
+        matched = (new_claims.join(latest_per_key(named, "sale_id", "loaded_at"), "sale_id")
+                   .where(F.col("claim_date") >= F.col("sale_date")))
+        write_once(matched.groupBy("product_id", week_start(F.col("claim_date")).alias("week_start"))
+                   .agg(F.count(F.lit(1)).alias("claims")), f"{counts_path}/batch_id={batch_id}", ("week_start",))
+        counts = spark.read.schema(stored).parquet(counts_path)
+        # at most one row per calendar week
+        weeks = counts.where(F.col("batch_id") == batch_id).select("week_start").distinct()
+        totals = (counts.where(F.col("batch_id") <= batch_id).join(F.broadcast(weeks), "week_start", "left_semi")
                   .groupBy("product_id", "week_start")
                   .agg(F.sum("claims").alias("claim_count"),
                        F.sum(F.when(F.col("batch_id") < batch_id, F.col("claims")).otherwise(0)).alias("before")))
@@ -215,7 +219,7 @@ def claim_spikes(spark: SparkSession, source: str, target: str, sales: DataFrame
     run_to_end(read_feed(spark, source, WARRANTY, files_per_batch), handle, f"{target}/checkpoint")
     if not path_exists(spark, counts_path):
         return spark.createDataFrame([], "product_id string, week_start date, claim_count bigint")
-    return (spark.read.parquet(counts_path).groupBy("product_id", "week_start")
+    return (spark.read.schema(stored).parquet(counts_path).groupBy("product_id", "week_start")
             .agg(F.sum("claims").cast("bigint").alias("claim_count"))
             .where(F.col("claim_count") >= threshold))
 

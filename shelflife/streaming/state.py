@@ -37,10 +37,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def write_once(df: DataFrame, path: str) -> None:
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` to ``path`` unless a complete earlier attempt already did."""
     if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 class KeyedTable:
