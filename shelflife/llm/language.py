@@ -124,4 +124,5 @@ def predict_language(text: Column, profiles: dict[str, list[int]], length: int =
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([nearest(t) for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    # so marked, it runs once for each text, however often its result is used
+    return predict.asNondeterministic()(text)

@@ -59,7 +59,7 @@ def pack_documents(lengths: DataFrame, capacities: tuple[int, ...], per_sequence
     with 0 tokens and no bin. Rows that repeat an id, or have none, are packed
     like any other. Other columns are ignored.
 
-    Documents are dealt at random (by a hash of the id) into groups of about
+    Documents are dealt at random (by a hash of id and place) into groups of about
     GROUP_DOCUMENTS that are packed on their own, so memory is bounded and only
     ids and lengths are shuffled. A group wastes room in its last sequences
     only, and those are cut down.
@@ -87,7 +87,7 @@ def pack_documents(lengths: DataFrame, capacities: tuple[int, ...], per_sequence
     narrow = lengths.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(length_col), F.lit(0)).cast("long").alias("n"))
     narrow = narrow.checkpoint()
     groups = 1 + narrow.count() // GROUP_DOCUMENTS
-    # rows without an id are told apart by their place in the written table
-    group = F.pmod(F.xxhash64(F.coalesce("id", F.monotonically_increasing_id())), F.lit(groups))
+    # rows that repeat an id, or have none, are told apart by their place in the written table
+    group = F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(groups))
     return (narrow.withColumn("group", group).groupBy("group").applyInPandas(pack, "id long, " + PACKED)
             .withColumnRenamed("id", id_col))

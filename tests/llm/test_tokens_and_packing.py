@@ -71,3 +71,10 @@ def test_documents_are_packed_whole(spark):
     assert got[got.n_tokens == 0].bin.isna().all() and (got.groupby("bin").n_tokens.sum() <= got.groupby("bin").capacity.first()).all()
     with pytest.raises(ValueError):
         pack_documents(spark.createDataFrame(rows, "doc_id long, n_tokens long"), ())
+
+
+def test_an_id_on_most_rows_is_packed_in_many_groups(spark):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, id, 7) AS doc_id", "id % 50 + 1 AS n_tokens")
+    got = pack_documents(rows, (20, 50, 100)).where("doc_id = 7")
+    assert got.count() == 4000 + (7 % 3 == 0)
+    assert got.selectExpr("bin >> 32 AS g").distinct().count() > 1
