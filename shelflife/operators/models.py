@@ -62,9 +62,10 @@ def store_segments(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF, start
     """
     # Fitting passes over the profiles several times: checkpoint them to the
     # shared checkpoint folder so each pass reads the small result, not the feed.
+    # The first centres are drawn by a row's place, so a fixed order makes runs agree.
     profiles = (store_profiles(tables, cutoff, start)
                 .withColumn("log_units", F.log1p(F.greatest(F.col("total_units"), F.lit(0))))
-                .checkpoint())
+                .repartition("canonical_store_id").sortWithinPartitions("canonical_store_id").checkpoint())
     features = [f"share_m{m:02d}" for m in MONTHS] + ["log_units"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw_features"),
