@@ -1,9 +1,10 @@
 """Personal data in texts: fixed patterns, and weaker candidates judged by aggregated votes.
 
 What the patterns find and the validity checks confirm is always reported.
-Looser candidates (a phone number without a country code, an address written
-with "at" and "dot") get votes from labelers: a check of the value, lists of
-known prefixes and endings, and the words before. Expectation maximisation
+Looser candidates get votes from labelers: a check of the value, lists of known
+prefixes and endings, and the words before. They are phone numbers without a
+country code, addresses written with "at" and "dot", and single numbers out of
+a run of several, which the patterns take for one and the checks then refuse. Expectation maximisation
 estimates from all candidates how reliable each labeler is; its probabilities
 train a classifier, which decides on the looser candidates.
 
@@ -36,20 +37,30 @@ _PATTERNS = {
 }
 _LOOSE = {
     "email": r"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]{1,63}\x20?[\[(]dot[\])]\x20?[A-Za-z]{2,24}",
-    "phone": r"(?<![0-9+().-])(?<![0-9+]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
+    "ip": r"(?<![0-9])(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?:\.(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])){3}(?![0-9])",
+    # in groups only with a card network's first digits, so that a group before the card isn't taken for its start
+    "card": r"(?<![0-9])(?:[0-9]{14,19}|(?:2[2-7]|4[0-9]|5[0-9]|6[0-9])[0-9]{2}(?:[\x20-][0-9]{4}){3}|3[04-9][0-9]{2}[\x20-][0-9]{6}[\x20-][0-9]{4,5})(?![0-9])",
+    "phone": r"\+1(?:[\x20().-]*[0-9]){10}(?![0-9])|\+[2-9](?:[\x20().-]*[0-9]){9,14}(?![0-9]|\.[0-9])"
+             r"|(?<![0-9+().-])(?<![0-9+]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
 }
-# How a well-formed value looks: a labeler for the looser candidates, which the patterns above do not confirm.
+# How a well-formed value looks, a labeler for all candidates.
 _FORM = {
-    "email": r"^[A-Za-z][A-Za-z0-9._%+-]*[A-Za-z0-9]\x20?[\[(]",
-    "phone": r"^(\([2-9][0-9]{2}\)|[2-9][0-9]{2})[\x20.-][2-9]",
+    "email": r"^[A-Za-z][A-Za-z0-9._%+-]*[A-Za-z0-9]\x20?[\[(@]",
+    "ip": r"^[1-9]",
+    "card": r"^[0-9]",
+    "phone": r"^(\+|(\([2-9][0-9]{2}\)|[2-9][0-9]{2})[\x20.-][2-9])",
 }
-# Endings of common mail domains; dialling codes and first digits of area codes.
+# Endings of common mail domains; addresses of single machines; first digits of card networks; dialling codes and first digits of area codes.
 _LISTED = {
     "email": r"(?i)(com|org|net|edu|gov|io|de|fr|es|uk|eu)$",
+    "ip": r"^([1-9]|[1-9][0-9]|1[0-9]{2}|2[01][0-9]|22[0-3])\.",
+    "card": r"^(2[2-7]|3[04-9]|[456])",
     "phone": r"^\(?(\+|[2-9])",
 }
 _WORDS = {
     "email": r"(?i)(e-?mail|contact|write|kontakt|correo|courriel)",
+    "ip": r"(?i)(\bip\b|address|host|server|adresse)",
+    "card": r"(?i)(card|credit|visa|karte|carte|tarjeta)",
     "phone": r"(?i)(phone|call|tel|fax|mobile|telefon|llama)",
 }
 
@@ -110,7 +121,9 @@ def _candidates(docs: DataFrame, text_col: str) -> DataFrame:
                                for n, p in searched.items()})
     docs = docs.withColumns({n: F.coalesce(_spans(F.col(f"gaps_{n}"), F.col(f"values_{n}")), F.array().cast(_SPANS))
                              for n in searched}).drop(*[f"{part}_{n}" for n in searched for part in ("gaps", "values")])
-    return docs.withColumns({f"found_{k}": _confirmed(k) for k in KINDS} | {f"loose_{k}": _voted(k) for k in _LOOSE})
+    docs = docs.withColumns({f"found_{k}": _confirmed(k) for k in KINDS}
+                            | {"loose_card": F.filter("loose_card", lambda s: _is_valid("card", s["value"]))})
+    return docs.withColumns({f"loose_{k}": _voted(k) for k in _LOOSE})
 
 
 def _confirmed(kind: str) -> Column:
@@ -118,7 +131,10 @@ def _confirmed(kind: str) -> Column:
 
 
 def _voted(kind: str) -> Column:
-    return F.transform(F.col(f"loose_{kind}"), lambda s: F.struct(
+    """The looser candidates that no confirmed span of the kind overlaps, with their votes."""
+    others = F.filter(F.col(f"loose_{kind}"), lambda s: ~F.exists(
+        F.col(f"found_{kind}"), lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
+    return F.transform(others, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), _votes(kind, s["value"], s["before"]).alias("votes")))
 
 
@@ -138,9 +154,8 @@ def _reported(kind: str, confirmed: bool, spans: Column) -> Column:
 
 
 def _convincing(kind: str, accepted: list[str]) -> Column:
-    """The looser candidates whose votes are accepted and that no confirmed span of the kind overlaps."""
-    return F.filter(F.col(f"loose_{kind}"), lambda s: F.concat(F.lit(f"{kind} "), s["votes"]).isin(accepted) & ~F.exists(
-        F.col(f"found_{kind}"), lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
+    """The looser candidates whose votes are accepted."""
+    return F.filter(F.col(f"loose_{kind}"), lambda s: F.concat(F.lit(f"{kind} "), s["votes"]).isin(accepted))
 
 
 def estimate_reliability(counts: dict[tuple[str, str, bool], int], rounds: int = 50) -> dict[tuple[str, str, bool], float]:

@@ -75,6 +75,20 @@ def test_votes_decide_on_looser_candidates(spark):
     assert real["phone", "111", False] > 0.9 > 0.1 > real["phone", "000", False]
 
 
+def test_numbers_side_by_side_are_told_apart(spark):
+    # invented phone numbers and addresses, and card numbers made for tests; the last one fails its checksum
+    texts = ["x +1 (826) 555-4081 190.137.223.204 y", "4111 1111 1111 1111 4012888888881881", "1234 4111 1111 1111 1111 5678",
+             "300.10.0.0.1", "4111111111111112"]
+    known = ["+1 (212) 555-0%03d, 4111111111111111, 10.1.2.3" % i for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts + known)), "doc_id long, text string")
+    got = {r.doc_id: [(s.kind, r.text[s.start:s.end], s.confirmed) for s in r.personal_data]
+           for r in find_personal_data(docs).where("doc_id < 5").collect()}
+    assert got == {0: [("phone", "+1 (826) 555-4081", False), ("ip", "190.137.223.204", True)],
+                   1: [("card", "4111 1111 1111 1111", False), ("card", "4012888888881881", False)],
+                   2: [("card", "4111 1111 1111 1111", False)],
+                   3: [("ip", "10.0.0.1", False)], 4: []}
+
+
 def test_listed_rules_decide_before_mined_ones(spark):
     urls = ["https://WWW.Example.com/en/1", "http://a.example.com/en/2?x", "http://example.com", "http://shop.com/de/", None,
             "no scheme", "https://bad.net/es/1", "https://bad.net/it/1", "http://x.org/#://", "http://notcom/en/"] + ["https://bad.net/fr/2"] * 30
