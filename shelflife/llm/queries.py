@@ -15,6 +15,7 @@ from shelflife.llm.packing import pack_documents
 from shelflife.llm.personal_data import KINDS, find_personal_data
 from shelflife.llm.sharding import balanced_shards
 from shelflife.llm.subwords import token_count, tokenizer_file
+from shelflife.llm.token_counts import merged_token_count
 from shelflife.llm.token_files import document_tokens, write_token_files
 from shelflife.llm.toxicity import train_toxicity
 from shelflife.llm.url_filter import judge_urls
@@ -26,6 +27,7 @@ END_OF_TEXT = 2
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 CONTAMINATED_SHARE = 20  # a document is contaminated if one in so many of its words is hit
 TOXIC_FROM = 0.7
+TOKEN_LIMIT = 512
 ALLOWED_URLS = ["com/", "www.example.com/en/"]
 BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
 
@@ -121,3 +123,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = train_toxicity(docs, known)
     return model.score(docs, as_col="score").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds the token limit."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       merged_token_count(F.col("text"), tokenizer_file()).alias("n_tokens")
+                       ).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
