@@ -28,11 +28,13 @@ class Encoder:
     visible characters except as its first character, so a text can be cut
     there and the ids of the parts put together. Words repeat, so most ids
     come from the cache. Texts with other white space are cut at lone spaces only.
+    Special tokens written out in a text get their own ids, as by the library's
+    default; with special_as_text they are spelt like other words.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         self._starts_part = np.zeros(self._tokenizer.get_vocab_size(), bool)
         for token, at in self._tokenizer.get_vocab(with_added_tokens=False).items():
             self._starts_part[at] = token[0] in "\u0120\u010a"  # the vocabulary's letters for space and line break
@@ -80,10 +82,10 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, special_as_text: bool = False) -> Encoder:
     """One encoder per worker process and tokenizer, so that its cache lasts over batches and tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return Encoder(definition, special_as_text)
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:

@@ -10,7 +10,8 @@ from shelflife.llm.packing import best_fit, pack_documents, pack_group
 from shelflife.llm.subwords import encoder, tokenizer_file
 from shelflife.llm.token_files import WaveletMatrix, document_tokens, token_occurrences, write_token_files
 
-TEXTS = ["Plain words, and more words.", "line\nbreaks \n odd  spaces\t", " lead", "", None, "é è ß ñ 日本語", "don't 12 345", "w " * 30_000, "Plain words, and more words."]
+TEXTS = ["Plain words, and more words.", "line\nbreaks \n odd  spaces\t", " lead", "", None, "é è ß ñ 日本語", "don't 12 345", "w " * 30_000, "Plain words, and more words.",
+         "<|endoftext|> starts, splits<|endoftext|>words and ends <|endoftext|>"]
 
 
 @given(st.lists(st.integers(0, 70_000), max_size=300))
@@ -25,17 +26,22 @@ def test_wavelet_matrix_restores_counts_and_finds(ids):
         assert matrix.count(token) == ids.count(token)
 
 
-@given(st.text(alphabet=st.sampled_from("ab .,\n\t'sZé1   \x1c<|>"), max_size=60))
+@pytest.mark.parametrize("special_as_text", [False, True])
+@given(st.lists(st.one_of(st.sampled_from(["<|endoftext|>", " <|endoftext|>", "a<|endoftext|>b ", "<|endoftext|>,", "\n"]),
+                          st.text(alphabet=st.sampled_from("ab .,\n\t'sZé1   \x1c<|>"), max_size=9)), max_size=9))
 @settings(max_examples=300, deadline=None)
-def test_cached_words_give_the_tokenizers_ids(text):
+def test_cached_words_give_the_tokenizers_ids(special_as_text, parts):
     with open(tokenizer_file(), encoding="utf-8") as f:
         definition = f.read()
-    plain = encoder(definition)._tokenizer
-    assert np.frombuffer(encoder(definition).encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    plain, text = Tokenizer.from_str(definition), "".join(parts)
+    if special_as_text:  # the library's default is to give such tokens their own ids
+        plain.encode_special_tokens = True
+    got = np.frombuffer(encoder(definition, special_as_text).encode(text), "<u4").tolist()
+    assert got == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_files_restore_every_document_in_order(spark, tmp_path):
-    rows = [(i * 5 % 9, t, "clash") for i, t in enumerate(TEXTS)]
+    rows = [(i * 5 % 11, t, "clash") for i, t in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
     write_token_files(docs, str(tmp_path / "files"), tokenizer_file(), 2, shard_documents=3)
     got = document_tokens(spark, str(tmp_path / "files")).orderBy("doc_id").collect()
