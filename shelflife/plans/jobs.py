@@ -16,6 +16,7 @@ from shelflife.sources.csv import export_tables_csv
 from shelflife.sources.schemas import TABLE_SCHEMAS
 from shelflife.sources.tables import read_tables
 from shelflife.streaming import feeds
+from shelflife.streaming.state import current_state
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,44 +374,48 @@ def export_result_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The jobs below read feeds as streams. They keep their progress in `state`, by default a folder per job and source
-# under the shared work folder, and a rerun reads only what has arrived since.
+# under the shared work folder. A rerun reads only what has arrived since, or everything if a file was replaced.
+
+
+def _progress(spark: SparkSession, job: str, folder: str, state: str | None, *tables: str) -> str:
+    return current_state(spark, state or resumable_run_dir(spark, job, folder), *[f"{folder}/{table}.parquet" for table in tables])
 
 
 def full_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    return refresh.full_refresh(spark, folder, state or resumable_run_dir(spark, "refresh", folder))
+    return refresh.full_refresh(spark, folder, _progress(spark, "refresh", folder, state, "store_sales", "warranty"))
 
 
 def incremental_sales_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    return feeds.incremental_sales_load(spark, f"{folder}/store_sales.parquet", state or resumable_run_dir(spark, "sales-feed", folder))
+    return feeds.incremental_sales_load(spark, f"{folder}/store_sales.parquet", _progress(spark, "sales-feed", folder, state, "store_sales"))
 
 
 def incremental_warranty_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    return feeds.incremental_warranty_load(spark, f"{folder}/warranty.parquet", state or resumable_run_dir(spark, "claim-feed", folder))
+    return feeds.incremental_warranty_load(spark, f"{folder}/warranty.parquet", _progress(spark, "claim-feed", folder, state, "warranty"))
 
 
 def streaming_first_seen_sales(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    return feeds.first_seen_sales(spark, f"{folder}/store_sales.parquet", state or resumable_run_dir(spark, "first-seen", folder))
+    return feeds.first_seen_sales(spark, f"{folder}/store_sales.parquet", _progress(spark, "first-seen", folder, state, "store_sales"))
 
 
 def streaming_daily_revenue(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     tables = read_tables(spark, folder)
-    return feeds.daily_revenue(spark, f"{folder}/store_sales.parquet", state or resumable_run_dir(spark, "daily-revenue", folder),
+    return feeds.daily_revenue(spark, f"{folder}/store_sales.parquet", _progress(spark, "daily-revenue", folder, state, "store_sales", "products", "stores"),
                                tables.products, tables.stores)
 
 
 def streaming_store_weekly_units(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    return feeds.store_weekly_units(spark, f"{folder}/store_sales.parquet", state or resumable_run_dir(spark, "weekly-units", folder))
+    return feeds.store_weekly_units(spark, f"{folder}/store_sales.parquet", _progress(spark, "weekly-units", folder, state, "store_sales"))
 
 
 def streaming_claim_spikes(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     tables = read_tables(spark, folder)
-    return feeds.claim_spikes(spark, f"{folder}/warranty.parquet", state or resumable_run_dir(spark, "claim-spikes", folder),
+    return feeds.claim_spikes(spark, f"{folder}/warranty.parquet", _progress(spark, "claim-spikes", folder, state, "warranty", "store_sales"),
                               tables.store_sales)
 
 
 def streaming_claim_sale_join(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     return feeds.claim_sale_join(spark, f"{folder}/store_sales.parquet", f"{folder}/warranty.parquet",
-                                 state or resumable_run_dir(spark, "claim-sale-join", folder))
+                                 _progress(spark, "claim-sale-join", folder, state, "store_sales", "warranty"))
 
 
 def store_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,30 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
+def current_state(spark: SparkSession, folder: str, *sources: str) -> str:
+    """The subfolder of ``folder`` that holds a job's progress on the source files as they are now.
+
+    File streams never read a path again that they know. So a job goes on from
+    its progress only while every file it has seen is still there with the same
+    size and modification time; new files are read next. Once a file was replaced or
+    removed, the job starts anew in the next subfolder and reads all files. Earlier
+    progress stays where it is.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(sources))
+             .select("path", "modificationTime", "length"))  # a listing, as the content isn't selected
+    run = 1
+    while path_exists(spark, f"{folder}/{run + 1}"):
+        run += 1
+    if path_exists(spark, f"{folder}/{run}/files"):
+        seen = spark.read.schema(files.schema).parquet(f"{folder}/{run}/files")
+        if seen.join(files, files.columns, "left_anti").isEmpty():
+            files = files.join(seen, files.columns, "left_anti")
+        else:
+            run += 1
+    files.write.mode("append").parquet(f"{folder}/{run}/files")
+    return f"{folder}/{run}"
+
+
 class KeyedTable:
     """One current row per key (greatest ``version``), stored as Parquet buckets."""
 
