@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.operators import approx, assortment, facts, lifecycle, models, quality, sales, warranty
+from shelflife.operators import (approx, assortment, drift, facts, lifecycle, matching, models, quality, sales, timelines,
+                                 warranty)
 from shelflife.plans import loading, refresh, repairs, reports
+from shelflife.plans.fact_tables import publish_joinable_facts
 from shelflife.session import new_run_dir, resumable_run_dir
 from shelflife.sources.catalog import publish_tables as publish
 from shelflife.sources.csv import export_tables_csv
@@ -299,6 +301,30 @@ def stratified_sales_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approx.stratified_sales_sample(read_tables(spark, folder))
 
 
+def goods_under_warranty(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.goods_under_warranty(read_tables(spark, folder))
+
+
+def store_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.store_level_shifts(read_tables(spark, folder))
+
+
+def launch_effect_on_older_products(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.launch_effect_on_older_products(read_tables(spark, folder))
+
+
+def launch_uptake_order(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.launch_uptake_order(read_tables(spark, folder))
+
+
+def feed_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.feed_drift_report(read_tables(spark, folder))
+
+
+def misspelt_store_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.misspelt_store_matches(read_tables(spark, folder))
+
+
 def table_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored table's columns against the declared schema: types, nulls, failed casts, longest text."""
     stored = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in TABLE_SCHEMAS}
@@ -323,6 +349,11 @@ def load_retail_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_retail_tables(read_tables(spark, folder), "retail_current", new_run_dir(spark, "load"))
 
 
+def joinable_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales and claim facts as two tables of the ``retail_facts`` database, bucketed alike by sale."""
+    return publish_joinable_facts(read_tables(spark, folder), "retail_facts")
+
+
 def quarantine_invalid_sales(spark: SparkSession, folder: str) -> DataFrame:
     return loading.quarantine_invalid_sales(read_tables(spark, folder), new_run_dir(spark, "sales-quarantine"))
 
@@ -413,6 +444,11 @@ def streaming_claim_spikes(spark: SparkSession, folder: str, state: str | None =
                               tables.store_sales)
 
 
+def silent_store_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return feeds.silent_store_alerts(spark, f"{folder}/store_sales.parquet",
+                                     _progress(spark, "silent-stores", folder, state, "store_sales", "stores"), read_tables(spark, folder).stores)
+
+
 def streaming_claim_sale_join(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     return feeds.claim_sale_join(spark, f"{folder}/store_sales.parquet", f"{folder}/warranty.parquet",
                                  _progress(spark, "claim-sale-join", folder, state, "store_sales", "warranty"))

@@ -15,9 +15,13 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelflife.functions.current import latest_per_key, one_copy_per_row
 from shelflife.functions.dates import week_start
@@ -224,6 +228,54 @@ def claim_spikes(spark: SparkSession, source: str, target: str, sales: DataFrame
             .where(F.col("claim_count") >= threshold))
 
 
+def silent_store_alerts(spark: SparkSession, source: str, target: str, stores: DataFrame, silent_days: int = 7,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """One alert per store and day after which it sold nothing for ``silent_days`` days, from the sales feed.
+
+    A sale that arrives in time can avert an alert until LATE_AFTER_DAYS after
+    the silent days. Then the store's timer goes off, whether or not the store
+    sends anything: the clock is the latest arrival of any store. State holds
+    only the days that are still open, a few per store. Only one row per store and day
+    reaches it, so that a large store is no more work than a small one. Arrivals are
+    expected in order of ``loaded_at``; rows behind the clock are ignored.
+    """
+    open_days = silent_days + LATE_AFTER_DAYS
+    known = stores.select("store_id").distinct()
+    due = F.unix_millis(F.date_add("sale_date", open_days).cast("timestamp"))
+    days = (on_time(read_feed(spark, source, STORE_SALES, files_per_batch), "sale_date")
+            .where(F.col("loaded_at") >= F.col("sale_date").cast("timestamp_ntz")).join(known, "store_id", "left_semi")
+            .select("store_id", F.unix_date("sale_date").alias("day"), due.alias("due"), F.col("loaded_at").cast("timestamp").alias("arrival"))
+            # a row at the watermark counts as late, and files may share their last arrival time
+            .withWatermark("arrival", "1 millisecond").dropDuplicatesWithinWatermark(["store_id", "day"]))
+
+    def watch(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting = dict(zip(*state.get, strict=True)) if state.exists else {}
+        for batch in batches:
+            waiting.update(zip(batch["day"].tolist(), batch["due"].tolist(), strict=True))
+        clock = state.getCurrentWatermarkMs() + 1
+        settled = [day for day, at in waiting.items() if at <= clock]
+        silent = [day for day in settled if not any(day < other <= day + silent_days for other in waiting)]
+        left = {day: at for day, at in waiting.items() if at > clock}
+        if left:
+            state.update((list(left), list(left.values())))
+            state.setTimeoutTimestamp(min(left.values()) - 2)  # goes off once the watermark is past it
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame({"store_id": key[0], "day": pd.Series(silent, dtype="int32")})
+
+    alerts = days.groupBy("store_id").applyInPandasWithState(
+        watch, "store_id string, day int", "days array<int>, due array<long>", "append", GroupStateTimeout.EventTimeTimeout)
+    out = f"{target}/alerts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{out}/batch_id={batch_id}")
+
+    run_to_end(alerts, handle, f"{target}/checkpoint")
+    last = F.date_from_unix_date("day")
+    return (spark.read.schema("store_id string, day int, batch_id long").parquet(out)
+            .select("store_id", last.alias("last_sale_date"), F.date_add(last, open_days).cast("timestamp_ntz").alias("alert_time")))
+
+
 def claim_sale_join(spark: SparkSession, sales_source: str, claims_source: str, target: str,
                     files_per_batch: int | None = None) -> DataFrame:
     """Join the claim feed to the sales feed, both streams, for claims within two years after the sale.
@@ -265,4 +317,4 @@ def claim_sale_join(spark: SparkSession, sales_source: str, claims_source: str,
 
 
 __all__ = ["incremental_sales_load", "incremental_warranty_load", "first_seen_sales", "daily_revenue",
-           "store_weekly_units", "claim_spikes", "claim_sale_join", "stream_path"]
+           "store_weekly_units", "claim_spikes", "silent_store_alerts", "claim_sale_join", "stream_path"]
