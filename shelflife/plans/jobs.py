@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflife.operators import (approx, assortment, drift, facts, lifecycle, matching, models, quality, sales, timelines,
-                                 warranty)
+from shelflife.operators import (approx, assortment, claim_times, drift, facts, lifecycle, matching, models, quality,
+                                 reconciled_forecast, sales, timelines, warranty)
 from shelflife.plans import loading, refresh, repairs, reports
 from shelflife.plans.fact_tables import publish_joinable_facts
 from shelflife.session import new_run_dir, resumable_run_dir
@@ -325,6 +325,14 @@ def misspelt_store_matches(spark: SparkSession, folder: str) -> DataFrame:
     return matching.misspelt_store_matches(read_tables(spark, folder))
 
 
+def claim_time_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return claim_times.claim_time_factors(read_tables(spark, folder))
+
+
+def reconciled_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciled_forecast.reconciled_units_forecast(read_tables(spark, folder))
+
+
 def table_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored table's columns against the declared schema: types, nulls, failed casts, longest text."""
     stored = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet") for name in TABLE_SCHEMAS}
