@@ -5,9 +5,9 @@ between two fingerprints' segment counts never exceeds the number of bits in
 which they differ, so it can rule pairs out before the exact comparison. Only
 pairs that share a grid cell are compared at all: the segments are dealt into
 blocks, four more than the bits allowed to differ, so two fingerprints within
-that distance have equal counts in at least four blocks. Each choice of four
-blocks is one coordinate plane, and a cell holds the fingerprints with equal
-counts there.
+that distance are equal in at least four blocks. Each choice of four blocks is
+one coordinate plane, and a cell holds the fingerprints that are equal there, in
+their counts and in the bits behind them.
 """
 
 from __future__ import annotations
@@ -79,16 +79,17 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     choice = F.explode(F.array(*[
         F.struct(F.lit(n).alias("n"), F.lit(mask).cast("long").alias("mask"), F.lit(chosen).alias("chosen"),
                  F.lit(upto).alias("upto")) for n, mask, chosen, upto in choices]))
-    cells = (fingerprints.select("fingerprint", segment_counts(F.col("fingerprint")).alias("counts"), choice.alias("c"))
-             .select("fingerprint", F.xxhash64("c.n", F.col("counts").bitwiseAND(F.col("c.mask"))).alias("cell"),
+    cells = (fingerprints.select("fingerprint", choice.alias("c"))
+             .select("fingerprint", F.xxhash64("c.n", F.col("fingerprint").bitwiseAND(F.col("c.mask"))).alias("cell"),
                      "c.chosen", "c.upto"))
     a, b = cells.alias("a"), cells.alias("b")
     apart = segment_counts(F.col("a.fingerprint")).bitwiseXOR(segment_counts(F.col("b.fingerprint")))
-    agree = sum((F.when(apart.bitwiseAND(F.lit(_signed(m)).cast("long")) == 0, 1 << i).otherwise(0)
+    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    agree = sum((F.when(differing.bitwiseAND(F.lit(_signed(m)).cast("long")) == 0, 1 << i).otherwise(0)
                  for i, m in enumerate(blocks)), F.lit(0))
     return a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.fingerprint") < F.col("b.fingerprint"))
                   & (F.bit_count(apart) <= max_bits)
-                  & (F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits)
+                  & (F.bit_count(differing) <= max_bits)
                   # of the cells a pair shares, only that of its first four agreeing blocks reports it
                   & (agree.bitwiseAND(F.col("a.upto")) == F.col("a.chosen"))
                   ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
