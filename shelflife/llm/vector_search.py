@@ -3,9 +3,9 @@
 Every component of the candidate vectors is a list sorted by value. For a
 query, each list is read from the end that raises its score. What has been read
 of a candidate, plus the least and the most its unread components can still
-add, bounds its score from below and above. Reading goes deeper until no
-candidate outside the best k can reach them; the lists' last entries then give
-the remaining candidates' exact scores.
+add, bounds its score from below and above. Reading goes deeper until few
+candidates can still be among the best k. Only of these the remaining
+components are looked at, which gives their exact scores.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 4096      # queries sent to the workers at a time
 CANDIDATE_BLOCK = 4096  # candidates whose lists are sorted together
-_DEPTHS = (0.5, 1.0)    # share of each list read in each round
+_DEPTHS = (0.6, 1.0)    # share of each list read after each round
+_FEW = 0.05             # share of a block's candidates at which reading stops
 _QUERIES_AT_ONCE = 256
 
 
@@ -34,10 +35,10 @@ class SortedLists:
 
     def best(self, queries: np.ndarray, allowed: np.ndarray, k: int, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which allowed candidates can be among a query's best k and score at least its floor, and their scores."""
-        n = len(self.ids)
+        n, self.depth = len(self.ids), 0.0
         up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-        for depth in _DEPTHS:
-            read = max(1, int(np.ceil(n * depth)))
+        for self.depth in _DEPTHS:
+            read = max(1, int(np.ceil(n * self.depth)))
             # a positive weight reads its list from the largest value, a negative one from the smallest
             seen_up, seen_down = self.vectors >= self._lists[n - read], self.vectors <= self._lists[read - 1]
             known = up @ (self.vectors * seen_up).T + down @ (self.vectors * seen_down).T
@@ -49,7 +50,12 @@ class SortedLists:
             if n > k:
                 floor = np.maximum(floor, np.partition(np.where(allowed, lower, -np.inf), n - k, axis=1)[:, n - k])
             allowed = allowed & (upper >= floor[:, None])
-        return allowed, known
+            if allowed.mean() <= _FEW:
+                break
+        scores = np.full(allowed.shape, -np.inf)
+        query, candidate = np.nonzero(allowed)
+        scores[query, candidate] = np.einsum("ij,ij->i", queries[query], self.vectors[candidate])
+        return allowed, scores
 
 
 class _Best:
@@ -111,7 +117,8 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int, scale: float,
     Scores are exact below 2**53. A query with fewer than k candidates gets all.
 
     Queries go to the workers in blocks of about QUERY_BLOCK, and all
-    candidates pass by each block, so memory does not grow with either side.
+    candidates pass by each block. If there are several, a block's results are
+    written before the next one is fetched, so memory does not grow with either side.
     """
     x = F.col("vector")
     whole = (vectors.select(F.col(id_col).cast("long").alias(id_col), F.col(vector_col).alias("vector"))
@@ -127,6 +134,9 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int, scale: float,
         ids, matrix = rows[id_col].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
         shared = vectors.sparkSession.sparkContext.broadcast((ids, matrix))
         part = _partial_search(candidates, shared, width, k)
+        if blocks > 1:
+            part = part.checkpoint()
+            shared.destroy()
         found = part if found is None else found.union(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
