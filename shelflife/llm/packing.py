@@ -1,15 +1,16 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Best fit, longest first: a document goes into the open sequence that it leaves
-the least room in. Which length to open is decided jointly: each permitted
-length is tried as the opening size for a group of documents, every sequence is
-cut down to the shortest length that holds its contents, and the cheapest
-outcome is kept.
+the least room in. If there is none, a new one is opened, in the length that
+costs least per token once filled with documents still to come. In the end every sequence
+is cut down to the shortest length that holds its contents. Opening the same
+length throughout is tried as well, and the cheapest outcome is kept.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from operator import neg
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,21 +20,36 @@ GROUP_DOCUMENTS = 1000
 PACKED = "piece long, start long, n_tokens long, bin long, capacity long, offset long"
 
 
-def best_fit(sizes: list[int], capacities: list[int], opening: int, per_sequence: float) -> tuple[float, list[tuple[int, int]], list[int]]:
-    """Pack sizes (longest first, none above the largest capacity), opening sequences of one size where it holds the item.
+def cheapest_opening(sizes: list[int], at: int, capacities: list[int], per_sequence: float) -> int:
+    """The capacity that costs least per token if filled with item ``at`` and then always the longest later item that fits."""
+    def cost_per_token(capacity: int) -> float:
+        used, following = sizes[at], at + 1
+        while (following := bisect_left(sizes, used - capacity, following, key=neg)) < len(sizes):
+            used += sizes[following]
+            following += 1
+        return (next(c for c in capacities if c >= used) + per_sequence) / used
 
+    return min((c for c in capacities if c >= sizes[at]), key=cost_per_token)
+
+
+def best_fit(sizes: list[int], capacities: list[int], opening: int | None, per_sequence: float) -> tuple[float, list[tuple[int, int]], list[int]]:
+    """Pack sizes (longest first, none above the largest capacity) into sequences of the given opening size.
+
+    An item that it can't hold opens the next larger size. Without an opening size each sequence has its own cheapest.
     Returns the cost, each item's (sequence, offset) and the sequences' final
     capacities. A sequence costs its length plus per_sequence.
     """
     room: list[tuple[int, int]] = []  # (free, sequence), sorted
     used: list[int] = []
     places = []
-    for size in sizes:
+    for i, size in enumerate(sizes):
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, sequence = room.pop(at)
         else:
-            free, sequence = max(opening, next(c for c in capacities if c >= size)), len(used)
+            fitting = next(c for c in capacities if c >= size)
+            free = cheapest_opening(sizes, i, capacities, per_sequence) if opening is None else max(opening, fitting)
+            sequence = len(used)
             used.append(0)
         places.append((sequence, used[sequence]))
         used[sequence] += size
@@ -44,8 +60,8 @@ def best_fit(sizes: list[int], capacities: list[int], opening: int, per_sequence
 
 
 def pack_group(sizes: list[int], capacities: list[int], per_sequence: float) -> tuple[float, list[tuple[int, int]], list[int]]:
-    """The cheapest best-fit packing over all opening sizes; of equally cheap ones that of the smallest."""
-    return min((best_fit(sizes, capacities, opening, per_sequence) for opening in capacities), key=lambda packed: packed[0])
+    """The cheapest of the best-fit packings that open each sequence's cheapest size, or one size throughout."""
+    return min((best_fit(sizes, capacities, opening, per_sequence) for opening in (None, *capacities)), key=lambda packed: packed[0])
 
 
 def pack_documents(lengths: DataFrame, capacities: tuple[int, ...], per_sequence: float = 16.0,
