@@ -34,13 +34,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group, that with the smallest id.
 
-    Rows that repeat an id are one document and stay together; rows without an id are kept.
+    Rows are told apart by a key of their own in a written table, so that rows
+    that share an id or have none are judged by their texts like any other.
     """
-    groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BITS)
-    dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    path = f"{new_run_dir(spark, 'keyed-documents')}/rows"
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    texts = keyed.select(F.struct("doc.doc_id", "row").alias("id"), F.col("doc.text").alias("text"))
+    groups = near_duplicate_groups(texts, SHINGLE_WORDS, MAX_BITS, id_col="id")
+    dropped = groups.where("component_id != id").select("id.row")
+    return keyed.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
