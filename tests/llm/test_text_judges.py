@@ -12,7 +12,7 @@ from shelflife.llm.personal_data import estimate_reliability, find_personal_data
 from shelflife.llm.sharding import balanced_shards
 from shelflife.llm.toxicity import train_toxicity
 from shelflife.llm.url_filter import judge_urls
-from shelflife.llm.vector_search import top_inner_products
+from shelflife.llm.vector_search import SortedLists, top_inner_products
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -104,6 +104,23 @@ def test_listed_rules_decide_before_mined_ones(spark):
     assert by_url["http://notcom/en/"][2] is None
 
 
+def test_telling_tokens_may_stand_anywhere_and_no_column_is_lost(spark):
+    deep = ["http://a.b.c.d.e.f.{0}.com/p/q/r/{0}/s{1}", "http://{0}.a.b.c.d.e.com/p/q/{0}/x{1}"]
+    rows = [(deep[i % 2].format("casino" if i % 3 else "garden", i), i, str(i), "kept") for i in range(240)]
+    listed = [(f"http://{kind}.{i}.net/{kind}/", 1000 + i, "", "") for i in range(60) for kind in ("casino", "garden")]
+    pages = spark.createDataFrame(rows + listed, "url string, _key long, _tokens string, page string")
+    got = judge_urls(pages, [f"garden.{i}.net/" for i in range(60)], [f"casino.{i}.net/" for i in range(60)])
+    assert got.columns == ["url", "_key", "_tokens", "page", "host", "path", "rule", "verdict"]
+    judged = {r._key: r for r in got.collect()}
+    assert all((judged[i].verdict, judged[i]._tokens, judged[i].page) == ("block" if i % 3 else "allow", str(i), "kept") for i in range(240))
+
+
+def test_urls_of_an_empty_table_and_without_any_listed_rule(spark):
+    pages = spark.createDataFrame([("http://a.com/x", 1)] * 2, "url string, n int")
+    assert judge_urls(pages.limit(0), ["com/"], []).count() == 0
+    assert [tuple(r) for r in judge_urls(pages, [], ["net/"]).collect()] == [("http://a.com/x", 1, "a.com", "/x", None, "allow")] * 2
+
+
 def test_languages_are_told_apart_and_blank_texts_undetermined(spark):
     rng = random.Random(2)
     parts = {"en": "the ing tion and er".split(), "de": "der sch ung ein ü".split()}
@@ -146,6 +163,29 @@ def test_top_products_equal_brute_force_with_ties(spark):
     assert not got
 
 
+def test_lists_are_read_to_the_end_only_if_the_bounds_need_it():
+    rng = np.random.default_rng(1)
+    even = rng.integers(-50, 50, (2000, 8)).astype(float)
+    skewed = even.copy()
+    skewed[::100] *= 40  # a few long vectors are the best for every query
+    for vectors, stops in ((skewed, True), (np.ones_like(even), False)):
+        lists, queries = SortedLists(np.arange(2000), vectors), even[:20]
+        allowed, scores = lists.best(queries, np.ones((20, 2000), bool), 5, np.full(20, -np.inf))
+        exact = queries @ vectors.T
+        assert (lists.depth < 1) == stops
+        assert (scores[allowed] == exact[allowed]).all()
+        assert (np.sort(scores, axis=1)[:, -5:] == np.sort(exact, axis=1)[:, -5:]).all()
+
+
+def test_queries_in_several_blocks_find_the_same(spark, monkeypatch):
+    rows = [(i, [float(i * 7 % 13), float(i * 5 % 11)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    run = lambda: sorted(map(tuple, top_inner_products(table, "vec_id % 2 = 0", 3, 1).collect()))
+    whole = run()
+    monkeypatch.setattr("shelflife.llm.vector_search.QUERY_BLOCK", 9)
+    assert run() == whole and len(whole) == 90
+
+
 def test_shards_are_contiguous_and_nearly_equal(spark):
     rng = random.Random(6)
     texts = ["é" * rng.randint(0, 200) for _ in range(300)] + [None, None]

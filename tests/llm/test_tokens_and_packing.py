@@ -1,5 +1,7 @@
 """Token files and packing: exact round trips and bounds."""
 
+from functools import cache
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -26,18 +28,24 @@ def test_wavelet_matrix_restores_counts_and_finds(ids):
         assert matrix.count(token) == ids.count(token)
 
 
+@cache
+def encoders(special_as_text):
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    plain = Tokenizer.from_str(definition)
+    if special_as_text:  # the library's default is to give such tokens their own ids
+        plain.encode_special_tokens = True
+    return encoder(definition, special_as_text), plain
+
+
 @pytest.mark.parametrize("special_as_text", [False, True])
 @given(st.lists(st.one_of(st.sampled_from(["<|endoftext|>", " <|endoftext|>", "a<|endoftext|>b ", "<|endoftext|>,", "\n"]),
                           st.text(alphabet=st.sampled_from("ab .,\n\t'sZé1   \x1c<|>"), max_size=9)), max_size=9))
 @settings(max_examples=300, deadline=None)
 def test_cached_words_give_the_tokenizers_ids(special_as_text, parts):
-    with open(tokenizer_file(), encoding="utf-8") as f:
-        definition = f.read()
-    plain, text = Tokenizer.from_str(definition), "".join(parts)
-    if special_as_text:  # the library's default is to give such tokens their own ids
-        plain.encode_special_tokens = True
-    got = np.frombuffer(encoder(definition, special_as_text).encode(text), "<u4").tolist()
-    assert got == plain.encode(text, add_special_tokens=False).ids
+    tested, plain = encoders(special_as_text)
+    text = "".join(parts)
+    assert np.frombuffer(tested.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_files_restore_every_document_in_order(spark, tmp_path):
@@ -84,3 +92,11 @@ def test_an_id_on_most_rows_is_packed_in_many_groups(spark):
     got = pack_documents(rows, (20, 50, 100)).where("doc_id = 7")
     assert got.count() == 4000 + (7 % 3 == 0)
     assert got.selectExpr("bin >> 32 AS g").distinct().count() > 1
+
+
+def test_each_sequence_opens_the_size_that_is_cheapest_for_it():
+    # 90 and the ten fill a sequence of 100, the twelves nearly one of 50
+    sizes, capacities = [90, 12, 12, 12, 12, 10], [50, 100, 1000]
+    cost, places, final = best_fit(sizes, capacities, None, 1)
+    assert final == [100, 50] and cost == 152 < best_fit(sizes, capacities, 1000, 1)[0]
+    assert places == [(0, 0), (1, 0), (1, 12), (1, 24), (1, 36), (0, 90)]
