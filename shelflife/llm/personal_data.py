@@ -43,6 +43,18 @@ _LOOSE = {
     "phone": r"\+1(?:[\x20().-]*[0-9]){10}(?![0-9])|\+[2-9](?:[\x20().-]*[0-9]){9,14}(?![0-9]|\.[0-9])"
              r"|(?<![0-9+().-])(?<![0-9+]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
 }
+# What a text must hold for a pattern to match or its match to be valid. These tests are quick, and few texts pass them.
+_FOURTEEN_DIGITS = r"[0-9](?:[\x20-]?[0-9]){13}"
+_NEEDED = {
+    "found_email": "@",
+    "found_ip": r"[0-9]\.[0-9]",
+    "found_card": _FOURTEEN_DIGITS,
+    "found_phone": r"\+[0-9]",
+    "loose_email": r"[\[(][Aa][Tt][\])]",
+    "loose_ip": r"[0-9]\.[0-9]",
+    "loose_card": _FOURTEEN_DIGITS,
+    "loose_phone": r"\+[1-9]|[\x20.-][0-9]{3}[\x20.-][0-9]{4}",
+}
 # How a well-formed value looks, a labeler for all candidates.
 _FORM = {
     "email": r"^[A-Za-z][A-Za-z0-9._%+-]*[A-Za-z0-9]\x20?[\[(@]",
@@ -114,13 +126,15 @@ def _candidates(docs: DataFrame, text_col: str) -> DataFrame:
     """Add found_<kind>, the confirmed spans, and loose_<kind>, the looser ones with their votes."""
     searched = {f"found_{k}": p for k, p in _PATTERNS.items()} | {f"loose_{k}": p for k, p in _LOOSE.items()}
     text = F.coalesce(F.col(text_col), F.lit(""))
-    has = {name: text.rlike(pattern) for name, pattern in searched.items()}
-    # in steps, so that each pattern splits a text once
+    tests = {needed: f"has_{i}" for i, needed in enumerate(dict.fromkeys(_NEEDED.values()))}
+    has = {name: F.col(tests[needed]) for name, needed in _NEEDED.items()}
+    # in steps, so that no test or search of a text runs twice
+    docs = docs.withColumns({name: text.rlike(needed) for needed, name in tests.items()})
     docs = docs.withColumns({f"gaps_{n}": F.when(has[n], F.split(text, p, -1)) for n, p in searched.items()}
                             | {f"values_{n}": F.when(has[n], F.regexp_extract_all(text, F.lit(p), F.lit(0)))
                                for n, p in searched.items()})
     docs = docs.withColumns({n: F.coalesce(_spans(F.col(f"gaps_{n}"), F.col(f"values_{n}")), F.array().cast(_SPANS))
-                             for n in searched}).drop(*[f"{part}_{n}" for n in searched for part in ("gaps", "values")])
+                             for n in searched}).drop(*tests.values(), *[f"{part}_{n}" for n in searched for part in ("gaps", "values")])
     docs = docs.withColumns({f"found_{k}": _confirmed(k) for k in KINDS}
                             | {"loose_card": F.filter("loose_card", lambda s: _is_valid("card", s["value"]))})
     return docs.withColumns({f"loose_{k}": _voted(k) for k in _LOOSE})
