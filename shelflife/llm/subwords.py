@@ -33,8 +33,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str, special_as_text: bool = False):
+        # looking for special tokens takes time, so only texts that hold one go through the untouched tokenizer
+        self._untouched = Tokenizer.from_str(definition)
+        self._special = [] if special_as_text else [t.content for t in self._untouched.get_added_tokens_decoder().values()]
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = special_as_text
+        self._tokenizer.encode_special_tokens = True
         self._starts_part = np.zeros(self._tokenizer.get_vocab_size(), bool)
         for token, at in self._tokenizer.get_vocab(with_added_tokens=False).items():
             self._starts_part[at] = token[0] in "\u0120\u010a"  # the vocabulary's letters for space and line break
@@ -45,6 +48,8 @@ class Encoder:
         """The ids as little-endian unsigned 32-bit integers; nothing for a null or empty text."""
         if not text:
             return b""
+        if any(token in text for token in self._special):
+            return np.array(self._untouched.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         plain = " ".join(text.split()) == text.replace("\n", " ")  # only lone spaces and line breaks, none at the ends
         first, *rest = text.replace("\n", " \n").split(" ") if plain else _WORD_START.split(text)
         ids = self._ids
