@@ -1,4 +1,4 @@
-"""What a store should add to its range, judging by what sells elsewhere."""
+"""What a store should add to its range, judging by what sells elsewhere, and how much of its range to keep in stock."""
 
 from __future__ import annotations
 
@@ -38,3 +38,29 @@ def assortment_suggestions(tables: RetailTables, as_of: dt.date = DEFAULT_CUTOFF
             .join(v.products.select("product_id", "product_name"), "product_id")
             .select("canonical_store_id", "product_id", "product_name", "rank", (F.col("sales") / F.lit(total)).alias("score"))
             .orderBy("canonical_store_id", "rank"))
+
+
+def store_stock_levels(tables: RetailTables, as_of: dt.date = DEFAULT_CUTOFF, periods: int = 26, period_days: int = 14,
+                       enough_percent: int = 95) -> DataFrame:
+    """How many units of each product every physical store should keep, by its own sales in the periods up to as_of.
+
+    The stock level covers what was sold in at least ``enough_percent`` of the periods, those
+    without sales included. Periods that began before the product's launch don't count.
+    """
+    start = as_of - dt.timedelta(days=periods * period_days - 1)
+    v = CurrentView(tables, as_of, start)
+    sold = (v.sales.where("sale_date IS NOT NULL")
+            .groupBy("store_id", "product_id", F.floor(F.datediff("sale_date", F.lit(start)) / period_days).cast("int").alias("period"))
+            .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("units")))
+    before_launch = F.ceil(F.datediff("launch_date", F.lit(start)) / period_days).cast("int")
+    launched = v.products.select("product_id", F.greatest(F.coalesce(before_launch, F.lit(0)), F.lit(0)).alias("first_period"))
+    units = (sold.join(launched, "product_id").where("period >= first_period")
+             .join(v.physical_stores.select("store_id", "canonical_store_id"), "store_id")
+             .groupBy("canonical_store_id", "product_id", "first_period", "period").agg(F.sum("units").alias("units")))
+    # one entry per period at most
+    per_range = units.groupBy("canonical_store_id", "product_id", (periods - F.col("first_period")).alias("periods")).agg(
+        F.collect_list("units").alias("sold"), F.sum("units").alias("total"))
+    all_periods = F.array_sort(F.concat("sold", F.array_repeat(F.lit(0).cast("long"), F.col("periods") - F.size("sold"))))
+    covered = F.ceil(F.col("periods") * enough_percent / 100).cast("int")
+    return per_range.select("canonical_store_id", "product_id", "periods", (F.col("total") / F.col("periods")).alias("mean_units"),
+                            F.greatest(F.element_at(all_periods, covered), F.lit(0).cast("long")).alias("stock_level"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflife.operators import (approx, assortment, claim_times, drift, facts, lifecycle, matching, models, quality,
                                  reconciled_forecast, sales, timelines, warranty)
-from shelflife.plans import loading, refresh, repairs, reports
+from shelflife.plans import loading, recalls, refresh, repairs, reports, sales_history
 from shelflife.plans.fact_tables import publish_joinable_facts
 from shelflife.session import new_run_dir, resumable_run_dir
 from shelflife.sources.catalog import publish_tables as publish
@@ -281,6 +281,10 @@ def assortment_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return assortment.assortment_suggestions(read_tables(spark, folder))
 
 
+def store_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return assortment.store_stock_levels(read_tables(spark, folder))
+
+
 def approx_distinct_products_per_store(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_distinct_products_per_store(read_tables(spark, folder))
 
@@ -378,6 +382,10 @@ def recover_quarantined_sales(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.recover_quarantined_sales(read_tables(spark, folder), new_run_dir(spark, "recovered-sales"))
 
 
+def recall_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return recalls.recall_candidates(read_tables(spark, folder), new_run_dir(spark, "recalls"))
+
+
 def sales_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """The wide sales fact, written partitioned by sale year and read back."""
     path = f"{new_run_dir(spark, 'sales-fact')}/sales_fact"
@@ -412,7 +420,7 @@ def export_result_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.export_result_reports(read_tables(spark, folder), f"{run}/reports", run)
 
 
-# The jobs below read feeds as streams. They keep their progress in `state`, by default a folder per job and source
+# The jobs below follow feeds. They keep their progress in `state`, by default a folder per job and source
 # under the shared work folder. A rerun reads only what has arrived since, or everything if a file was replaced.
 
 
@@ -462,6 +470,12 @@ def streaming_claim_sale_join(spark: SparkSession, folder: str, state: str | Non
                                  _progress(spark, "claim-sale-join", folder, state, "store_sales", "warranty"))
 
 
+def sales_version_history(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    path = _progress(spark, "sales-history", folder, state, "store_sales") + "/versions"
+    sales_history.extend_sales_history(read_tables(spark, folder).store_sales, path)
+    return sales_history.sales_versions(spark, path)
+
+
 def store_segments(spark: SparkSession, folder: str) -> DataFrame:
     return models.store_segments(read_tables(spark, folder))
 

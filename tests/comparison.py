@@ -14,6 +14,8 @@ TABLES = ("category", "stores", "products", "store_sales", "warranty")
 def normalise(value):
     if isinstance(value, decimal.Decimal):
         return float(value)
+    if isinstance(value, list):
+        return tuple(map(normalise, value))
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, float):
