@@ -4,23 +4,27 @@ Of the word k-grams in each window of WINDOW_WORDS words only the one with the
 smallest hash is kept as a fingerprint. Texts that share such a passage choose
 the same fingerprint within it, so every shared passage is found. Where a
 fingerprint is met, it is extended to every window that it stands for by
-comparing the words themselves.
+comparing the words themselves. A small benchmark is looked up where the documents
+lie; a large one is joined to them by the passages whose fingerprints both sides have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 6
-BLOCK_BYTES = 1 << 22  # benchmark text held by a worker at a time
+INDEXED_BYTES = 1 << 22  # a benchmark of more text is joined instead of held by every worker
+_FILTER_BITS = (1 << 20, 1 << 29)  # least and most bits of the filter of a large benchmark's fingerprints
 _CHUNK_WORDS = 1 << 16
 HITS = "n_words long, spans array<long>, items array<string>"
 
@@ -83,7 +87,7 @@ class Words:
 
 @dataclass
 class _Index:
-    """A block of benchmark items: fingerprints of the long ones, and every item's windows."""
+    """A small benchmark: fingerprints of the long ones, and every item's windows."""
 
     marks: np.ndarray                 # sorted fingerprints of items of at least a window
     short: dict[int, np.ndarray]      # by number of words: sorted hashes of shorter items
@@ -160,7 +164,7 @@ def _covered(spans: Column) -> Column:
 
 
 def _finder(shared: Broadcast, window_words: int, gram_words: int) -> Callable[[Column], Column]:
-    """A column function looking texts up in one block of the benchmark, which each task indexes once."""
+    """A column function looking texts up in a small benchmark, which each task indexes once."""
     @F.pandas_udf(HITS)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index = _index(shared.value, window_words, gram_words)
@@ -171,6 +175,74 @@ def _finder(shared: Broadcast, window_words: int, gram_words: int) -> Callable[[
     return find
 
 
+def _benchmark_windows(items: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """Every item's windows: number of words, fingerprint, digest of the words, item."""
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for item, text in zip(batch["item"], batch["text"], strict=True):
+                words = Words(text)
+                size = min(window_words, len(words))
+                marks = words.fingerprints(window_words, gram_words) if size == window_words else words.hashes(size) if size else ()
+                for at in range(0, len(marks), _CHUNK_WORDS):
+                    part = marks[at: at + _CHUNK_WORDS]
+                    yield pd.DataFrame({"size": size, "mark": part.view(np.int64), "item": item,
+                                        "run": [_digest(words, at + i, size) for i in range(len(part))]})
+
+    return items.mapInPandas(windows, "size int, mark long, item string, run binary")
+
+
+def _digest(words: Words, start: int, size: int) -> bytes:
+    return blake2b(words.run(start, size), digest_size=16).digest()
+
+
+def _fingerprint_filter(windows: DataFrame) -> np.ndarray:
+    """A bit per fingerprint, by its lowest bits, in an array of bounded size; unknown fingerprints rarely pass."""
+    least, most = _FILTER_BITS
+    size = min(most, max(least, 1 << (16 * windows.count()).bit_length()))
+    at = F.pmod("mark", F.lit(size))
+    parts = windows.groupBy(F.shiftright(at, 15).alias("part")).agg(F.bitmap_construct_agg(at % (1 << 15)).alias("bits"))
+    bits = np.zeros((size >> 15, 1 << 12), np.uint8)
+    for row in parts.toLocalIterator():
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def _joined_hits(texts: DataFrame, items: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """Hit words and items of each text with a hit, by the text's key, for a benchmark of any size.
+
+    Texts are read once. Only their windows with a fingerprint that the benchmark seems to have are shuffled, as digests.
+    """
+    windows = _benchmark_windows(items, window_words, gram_words).checkpoint()
+    shorter = [row["size"] for row in windows.select("size").distinct().collect() if row["size"] < window_words]  # a few sizes
+    shared = texts.sparkSession.sparkContext.broadcast(_fingerprint_filter(windows))
+
+    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = shared.value
+        for batch in batches:
+            for key, text in zip(batch["key"], batch["text"], strict=True):
+                words = Words(text)
+                for size in (window_words, *shorter):
+                    marks = words.fingerprints(window_words, gram_words) if size == window_words else words.hashes(size)
+                    at = marks & np.uint64(8 * len(bits) - 1)
+                    starts = np.flatnonzero(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                    for i in range(0, len(starts), _CHUNK_WORDS):
+                        part = starts[i: i + _CHUNK_WORDS]
+                        yield pd.DataFrame({"key": key, "start": part, "size": size, "run": [_digest(words, n, size) for n in part]})
+
+    found = texts.mapInPandas(candidates, "key string, start long, size int, run binary")
+    known = windows.groupBy("size", "run").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    # copies of a text have the same key and give the same windows, which are combined before the shuffle
+    per_text = found.join(known, ["size", "run"]).groupBy("key").agg(
+        F.collect_set(F.array("start", F.col("start") + F.col("size"))).alias("spans"), F.collect_set("items").alias("items"))
+    return per_text.select("key", _covered(F.flatten("spans")).alias("n_hit"),
+                           F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
+
+
+@F.pandas_udf(T.LongType())
+def _word_count(texts: pd.Series) -> pd.Series:
+    return pd.Series([len(Words(t)) for t in texts], dtype="int64")
+
+
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, as_col: str = "contamination", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", window_words: int = WINDOW_WORDS,
                        gram_words: int = GRAM_WORDS) -> DataFrame:
@@ -182,23 +254,23 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, as_col: str = "con
     occur. Null and empty texts have no words, and such items no window. Items
     without an id mark words but aren't listed; repeated ids are listed once.
 
-    The benchmark is dealt into blocks of about BLOCK_BYTES. Workers hold one
-    block at a time and all documents pass by it, so a benchmark of any size
-    fits; the usual one is a single block, and no document is ever shuffled.
+    A benchmark of up to INDEXED_BYTES of text is held by every worker, and no
+    document is shuffled. Beyond that, the documents' windows whose fingerprints the benchmark has are joined to it,
+    and what they hit is joined back by the texts' SHA-256. Both ways give the same result.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    hits = []
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in rows.collect()])
-        hits.append(f"{as_col}_{block}")
-        docs = docs.withColumn(hits[-1], _finder(shared, window_words, gram_words)(F.col(text_col)))
-        if block + 1 < blocks:
-            docs = docs.checkpoint()
-    one = F.col(hits[0])
-    spans = F.flatten(F.array(*[F.col(h)["spans"] for h in hits]))
-    found = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(h)["items"] for h in hits]))))
-    return docs.withColumn(as_col, F.struct(one["n_words"].alias("n_words"), _covered(spans).alias("n_hit"),
-                                            found.alias("items"))).drop(*hits)
+    if size <= INDEXED_BYTES:
+        shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in items.collect()])
+        found = docs.select(F.struct(*docs.columns).alias("doc"), _finder(shared, window_words, gram_words)(F.col(text_col)).alias("hits"))
+        marked = F.struct(F.col("hits.n_words").alias("n_words"), _covered(F.col("hits.spans")).alias("n_hit"),
+                          F.col("hits.items").alias("items"))
+    else:
+        text = F.col(text_col)
+        hits = _joined_hits(docs.select(F.sha2(text, 256).alias("key"), text.alias("text")), items, window_words, gram_words)
+        found = docs.select(F.struct(*docs.columns).alias("doc"), F.sha2(text, 256).alias("key"), _word_count(text).alias("n_words")
+                            ).join(hits, "key", "left")
+        marked = F.struct("n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+                          F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    return found.select("doc", marked.alias("marked")).select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns if c != as_col], F.col("marked").alias(as_col))

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shelflife.llm.contamination import mark_contamination
 from shelflife.llm.language import language_profiles, predict_language
@@ -40,11 +41,12 @@ def test_contamination_marks_exactly_the_shared_windows(spark, monkeypatch):
                     hit.update(range(i, i + n))
                     found.add(str(item_id))
         want.append((len(w), len(hit), sorted(found - {"None"})))
-    table = spark.createDataFrame([(i, t, 0) for i, t in enumerate(docs)], "doc_id long, text string, items int")
+    table = spark.createDataFrame([(i, t, 0) for i, t in enumerate(docs)], "doc_id long, text string, hits int").withColumn("marked", F.col("hits"))
     benchmark = spark.createDataFrame(bench, "item_id long, text string")
-    for block_bytes in (1 << 22, 60):  # in one block, and in several
-        monkeypatch.setattr("shelflife.llm.contamination.BLOCK_BYTES", block_bytes)
+    for indexed_bytes in (1 << 22, 60):  # held by the workers, and joined
+        monkeypatch.setattr("shelflife.llm.contamination.INDEXED_BYTES", indexed_bytes)
         got = mark_contamination(table, benchmark).orderBy("doc_id").collect()
+        assert {(r.hits, r.marked) for r in got} == {(0, 0)}
         assert [(r.contamination.n_words, r.contamination.n_hit, r.contamination["items"]) for r in got] == want
     assert {r.contamination.n_hit for r in mark_contamination(table, benchmark.limit(0)).collect()} == {0}
 
