@@ -36,13 +36,8 @@ def _terms(word: str) -> Iterator[str]:
             yield word[:n] + "*"
 
 
-def learn_lexicon(examples: DataFrame, least_share: float = 0.02, least_ratio: float = 8.0) -> dict[str, float]:
-    """Words and word beginnings that mark toxic texts, with the logarithm of how much likelier they are there.
-
-    A term is kept if it is in at least least_share of the toxic texts (and in
-    five), and its share there is least_ratio times that in the others. Texts
-    are counted once however often they are repeated.
-    """
+def _common_terms(examples: DataFrame, least_share: float, least_ratio: float) -> list[str]:
+    """Terms in at least least_share of the toxic examples (and in five) whose share there is least_ratio times that in the others."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for batch in batches:
@@ -57,13 +52,42 @@ def learn_lexicon(examples: DataFrame, least_share: float = 0.02, least_ratio: f
     texts = examples.where("text is not null").groupBy("text").agg(F.max("label").alias("label"))
     toxic, clean = texts.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     if not toxic or not clean:
-        return {}
+        return []
     counts = (texts.mapInArrow(count, "term string, label double, n long").groupBy("term")
               .agg(F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"))
               .where((F.col("toxic") >= max(5.0, least_share * toxic))
                      & (F.col("toxic") / toxic >= least_ratio * (F.col("clean") + 0.5) / clean)))
     # at least least_share of the texts have each term, so there are few of them
-    return {r.term: math.log(r.toxic / toxic) - math.log((r.clean + 0.5) / clean) for r in counts.collect()}
+    return sorted(r.term for r in counts.collect())
+
+
+def learn_lexicon(examples: DataFrame, docs: DataFrame, labels: DataFrame, least_share: float = 0.02,
+                  least_ratio: float = 8.0) -> dict[str, float]:
+    """Words and word beginnings that mark toxic texts, with the logarithm of how much likelier they are there.
+
+    The examples, a bounded draw of (text, label), propose terms by half the demands. These terms are then counted
+    in every one of the docs (id, text) that labels (id, label) name; a term is kept if it is in at least least_share of the toxic
+    texts (and in five), and its share there is least_ratio times that in the others. Texts are counted once
+    however often they are repeated. Only ids and the terms found are shuffled, never texts.
+    """
+    place = {term: i for i, term in enumerate(_common_terms(examples, least_share / 2, least_ratio / 2))}
+    if not place:
+        return {}
+
+    @F.pandas_udf("array<int>")
+    def terms_in(texts: pd.Series) -> pd.Series:
+        words = ({w.strip(_EDGES) for w in text.lower().split()} for text in texts)
+        return pd.Series([np.array(sorted({place[t] for w in found for t in _terms(w) if t in place}), np.int32) for found in words],
+                         dtype=object)
+
+    found = (docs.where("text is not null").select("id", F.xxhash64("text").alias("key"), terms_in("text").alias("terms"))
+             .join(labels, "id").groupBy("key").agg(F.max("label").alias("label"), F.first("terms").alias("terms")).checkpoint())
+    toxic, clean = found.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
+    counts = found.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).collect()  # a row per proposed term
+    terms = list(place)
+    return {terms[r.term]: math.log(r.toxic / toxic) - math.log((r.clean + 0.5) / clean) for r in counts
+            if r.toxic >= max(5.0, least_share * toxic) and r.toxic / toxic >= least_ratio * (r.clean + 0.5) / clean}
 
 
 def text_features(text: str | None, lexicon: dict[str, float]) -> tuple[float, ...]:
@@ -125,18 +149,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, trees: int = 20, depth: i
                    id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from the documents that labels, rows of (id_col, label), name as toxic (1) or not (0).
 
-    About EXAMPLES labels at most, drawn by a hash of the id, are used, so what
-    is learned from has the same size over any corpus; labels that are null or
-    neither 0 nor 1 are left out. A quarter of the texts is kept from the trees
+    The trees and the calibration learn from about EXAMPLES labels at most, drawn by a hash of the id; the
+    lexicon's terms are counted in all labelled texts. Labels that are null or
+    neither 0 nor 1 are left out. A quarter of the texts drawn is kept from the trees
     and used to calibrate their score. Without both labels there is nothing to
     learn and every text scores 0.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col("label").cast("double").alias("label")).where("label in (0, 1)")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     share = EXAMPLES / max(EXAMPLES, known.count())
-    known = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    drawn = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(known), "id").select("text", "label").checkpoint())  # known has about EXAMPLES rows at most
-    lexicon = learn_lexicon(drawn)
+    few = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    drawn = texts.join(F.broadcast(few), "id").select("text", "label").checkpoint()  # few has about EXAMPLES rows at most
+    lexicon = learn_lexicon(drawn, texts, known)
     table = drawn.select("label", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(4)) == 0).alias("calibrates"),
                          features(F.col("text"), lexicon).alias("x")).checkpoint()
     if table.groupBy("calibrates", "label").count().count() < 4:
