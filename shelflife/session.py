@@ -17,8 +17,8 @@ RECOMMENDED_CONF = {
     # Split a hot key's join partition also where an aggregate on that key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # The claim-to-sale stream join keeps two years of sales in state: hold it
-    # in RocksDB (local disk, bounded memory) and checkpoint only its changes.
+    # Hold the state of streams in RocksDB (local disk, bounded memory) and
+    # checkpoint only its changes.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
