@@ -117,13 +117,17 @@ def _risk_pipeline() -> Pipeline:
 
 
 def _with_product_rate(df: DataFrame, train: DataFrame, prior_weight: float = 50.0) -> DataFrame:
-    """Each product's smoothed claim rate in the training rows (shrunk toward the overall rate)."""
+    """Each product's smoothed claim rate in the training rows (shrunk toward the overall rate).
+
+    Rates are one number per product, so they are sent to the sales; every
+    pass of the fit would otherwise shuffle all sales by product.
+    """
     overall = train.agg(F.avg("label").alias("overall"))
     rates = (train.groupBy("product_id").agg(F.sum("label").alias("claims"), F.count(F.lit(1)).alias("n"))
              .crossJoin(F.broadcast(overall))
              .select("product_id", ((F.col("claims") + F.lit(prior_weight) * F.col("overall"))
                                     / (F.col("n") + F.lit(prior_weight))).alias("product_rate")))
-    return (df.join(rates, "product_id", "left").crossJoin(F.broadcast(overall))
+    return (df.join(F.broadcast(rates), "product_id", "left").crossJoin(F.broadcast(overall))
             .withColumn("product_rate", F.coalesce(F.col("product_rate"), F.col("overall"))).drop("overall"))
 
 
