@@ -36,6 +36,17 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFra
             .select(*df.columns))
 
 
+def latest_rows(df: DataFrame, key: str, version: str) -> DataFrame:
+    """``latest_per_key`` for jobs that write whole rows.
+
+    The row is kept in one piece with its version once, not with one per
+    column, so less is sorted and shuffled. All columns are read, whether used or not.
+    """
+    others = [c for c in df.columns if c not in (key, version)]
+    return (df.groupBy(key).agg(F.max(version).alias(version), F.max_by(F.struct(*others), version).alias("_row"))
+            .select(key, version, "_row.*").select(*df.columns))
+
+
 def one_copy_per_row(df: DataFrame) -> DataFrame:
     """Drop identical copies (a hash aggregate with map-side pre-aggregation)."""
     return df.distinct()
@@ -157,7 +168,8 @@ class CurrentView:
 def current_tables(tables: RetailTables) -> RetailTables:
     """The current rows of every table as a bundle flagged as deduplicated."""
     v = CurrentView(tables)
-    return RetailTables(category=v.category, stores=v.stores, products=v.products, store_sales=v.all_sales,
+    sales = tables.store_sales if tables.deduplicated else latest_rows(tables.store_sales, "sale_id", "loaded_at")
+    return RetailTables(category=v.category, stores=v.stores, products=v.products, store_sales=sales,
                         warranty=v.claims, deduplicated=True)
 
 

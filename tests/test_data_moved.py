@@ -1,8 +1,14 @@
 """How much data the heavy steps move, read from their plans. All rows are made up for the tests."""
 
+import datetime as dt
+from dataclasses import replace
+
 import pytest
 
+from shelflife.functions.current import current_tables
 from shelflife.operators import models
+from shelflife.sources.schemas import STORE_SALES
+from shelflife.sources.tables import empty_tables
 
 
 @pytest.fixture
@@ -25,3 +31,13 @@ def test_product_rates_go_to_the_sales_and_not_the_sales_to_them(spark, large_ta
     assert "SortMergeJoin" not in plan(rated)
     rates = {r.sale_id: r.product_rate for r in rated.collect()}
     assert rates == pytest.approx({"A": (1 + 50 / 3) / 52, "B": (1 + 50 / 3) / 52, "C": (50 / 3) / 51})
+
+
+def test_current_sales_are_kept_as_whole_rows(spark):
+    early, late = dt.datetime(2023, 1, 2), dt.datetime(2023, 2, 2)
+    rows = [("A", dt.date(2023, 1, 1), "ST-1", "P-1", 1, early), ("A", None, "ST-2", None, None, late), ("B", None, None, None, None, early)]
+    tables = replace(empty_tables(spark), store_sales=spark.createDataFrame([*rows, rows[1]], STORE_SALES))
+    sales = current_tables(tables).store_sales
+    assert sorted(map(tuple, sales.collect())) == rows[1:]
+    # one value for the whole row, in the partial and in the final step
+    assert sales._jdf.queryExecution().sparkPlan().toString().count("max_by(") == 2
