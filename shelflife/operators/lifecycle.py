@@ -2,9 +2,9 @@
 regional winners and losers.
 
 A sale is valid once its product is on sale (sale_date >= launch_date).
-Validity depends only on the product and the sale day, so sales are first
-summed per product and day; every lifecycle answer is built from that much
-smaller table joined to the catalogue.
+Sales are joined to the catalogue first and then summed by what an answer
+needs. Sums per product and day would be nearly as many rows as the sales and
+would all have to be shuffled.
 """
 
 from __future__ import annotations
@@ -24,16 +24,16 @@ from shelflife.sources.tables import RetailTables
 DEFAULT_YEAR = 2023
 
 
-def daily_product_sales(sales: DataFrame) -> DataFrame:
-    """Units and sale counts per product id and sale day (dated sales only)."""
+def dated_sales(sales: DataFrame) -> DataFrame:
+    """Product id, sale day, units and a count of one for each dated sale, to be summed."""
     return (sales.where(F.col("sale_date").isNotNull())
-            .groupBy("product_id", "sale_date")
-            .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("sales_count")))
+            .select("product_id", "sale_date", F.col("quantity").cast("bigint").alias("units"),
+                    F.lit(1).cast("bigint").alias("sales_count")))
 
 
-def _valid_daily(v: CurrentView, all_dates: bool = False) -> DataFrame:
-    daily = daily_product_sales(v.all_sales if all_dates else v.sales)
-    return (daily.join(v.products, "product_id")
+def _valid_sales(v: CurrentView, all_dates: bool = False) -> DataFrame:
+    dated = dated_sales(v.all_sales if all_dates else v.sales)
+    return (dated.join(v.products, "product_id")
             .where(valid_sale(F.col("sale_date"), F.col("launch_date"))))
 
 
@@ -45,7 +45,7 @@ def _group_label(launch_year: Column, year: Column) -> Column:
 def new_product_dependency(tables: RetailTables, year: int = DEFAULT_YEAR) -> DataFrame:
     """Split one year's valid revenue between that year's launches and older products."""
     v = CurrentView(tables)
-    valid = _valid_daily(v, all_dates=True).where(in_year(F.col("sale_date"), year))
+    valid = _valid_sales(v, all_dates=True).where(in_year(F.col("sale_date"), year))
     groups = (valid.groupBy(_group_label(F.year("launch_date"), F.lit(year)).alias("product_group"))
               .agg(F.sum(F.col("units") * F.col("price")).alias("total_revenue")))
     both = F.sum("total_revenue").over(Window.partitionBy())
@@ -59,7 +59,7 @@ def new_vs_legacy_revenue_by_year(tables: RetailTables, cutoff: dt.date = DEFAUL
                                   start: dt.date = SALES_START) -> DataFrame:
     """For every sale year, valid revenue split between that year's launches and older products."""
     v = CurrentView(tables, cutoff, start)
-    valid = _valid_daily(v).withColumn("sale_year", F.year("sale_date"))
+    valid = _valid_sales(v).withColumn("sale_year", F.year("sale_date"))
     groups = (valid.groupBy("sale_year",
                             _group_label(F.year("launch_date"), F.col("sale_year")).alias("product_group"))
               .agg(F.sum(F.col("units") * F.col("price")).alias("total_revenue")))
@@ -83,7 +83,7 @@ def adoption_speed(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF,
     """
     v = CurrentView(tables, cutoff, start)
     launch_limit = add_months(cutoff, -min_months)
-    valid = _valid_daily(v).where(F.col("launch_date") <= F.lit(launch_limit))
+    valid = _valid_sales(v).where(F.col("launch_date") <= F.lit(launch_limit))
     monthly = (valid.groupBy("product_name", "launch_date",
                              F.year("sale_date").alias("peak_year"), F.month("sale_date").alias("peak_month"))
                .agg(F.sum("units").alias("peak_sales_volume")))
@@ -127,7 +127,7 @@ def cannibalization(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF,
     """
     v = CurrentView(tables, cutoff, start)
     launched = v.products.where(F.col("launch_date").isNotNull() & F.col("category_id").isNotNull())
-    older_units = (_valid_daily(v).where(F.col("category_id").isNotNull())
+    older_units = (_valid_sales(v).where(F.col("category_id").isNotNull())
                    .groupBy("category_id", F.col("launch_date").alias("older_launch"),
                             month_index(F.col("sale_date")).alias("sale_month"))
                    .agg(F.sum("units").alias("units")))
@@ -183,9 +183,9 @@ def prelaunch_sales_by_year(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTO
                             start: dt.date = SALES_START) -> DataFrame:
     """Share of each year's sales made before the product's launch."""
     v = CurrentView(tables, cutoff, start)
-    daily = daily_product_sales(v.sales).withColumn("sale_year", F.year("sale_date"))
+    dated = dated_sales(v.sales).withColumn("sale_year", F.year("sale_date"))
     launches = v.products.select("product_id", "launch_date")
-    return (daily.join(launches, "product_id", "left")
+    return (dated.join(launches, "product_id", "left")
             .groupBy("sale_year")
             .agg(F.sum(F.when(F.col("sale_date") < F.col("launch_date"), F.col("sales_count")).otherwise(0))
                  .alias("invalid_sales_count"),
@@ -199,7 +199,7 @@ def product_lifetime_sales(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOF
                            start: dt.date = SALES_START) -> DataFrame:
     """Per product id: valid sales, units, revenue and first and last valid sale day."""
     v = CurrentView(tables, cutoff, start)
-    per_product = (_valid_daily(v).groupBy("product_id")
+    per_product = (_valid_sales(v).groupBy("product_id")
                    .agg(F.sum("sales_count").alias("valid_sales"), F.sum("units").alias("valid_units"),
                         F.min("sale_date").alias("first_sale_date"), F.max("sale_date").alias("last_sale_date")))
     return (v.products.join(per_product, "product_id", "left")
@@ -214,7 +214,7 @@ def launch_month_units(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF,
                        start: dt.date = SALES_START) -> DataFrame:
     """Units each product sold in its launch month and the two calendar months after."""
     v = CurrentView(tables, cutoff, start)
-    monthly = (_valid_daily(v).groupBy("product_id", month_start(F.col("sale_date")).alias("month_start"))
+    monthly = (_valid_sales(v).groupBy("product_id", month_start(F.col("sale_date")).alias("month_start"))
                .agg(F.sum("units").alias("month_units")))
     slots = (v.products.where(F.col("launch_date").isNotNull())
              .select("product_id", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("month_offset"),

@@ -19,7 +19,7 @@ from shelflife.functions.current import CurrentView
 from shelflife.functions.dates import DEFAULT_CUTOFF, SALES_START, in_year
 from shelflife.functions.ratios import money, money_percentage, percentage
 from shelflife.functions.rules import NON_PHYSICAL, NOT_FREE, free_repair
-from shelflife.operators.lifecycle import DEFAULT_YEAR, daily_product_sales
+from shelflife.operators.lifecycle import DEFAULT_YEAR, dated_sales
 from shelflife.sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_SCHEMAS, length_limit, string_columns
 from shelflife.sources.tables import RetailTables
 
@@ -160,19 +160,17 @@ def prelaunch_sales_rate(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF,
                          start: dt.date = SALES_START) -> DataFrame:
     """Share of all current sales made before their product's launch date."""
     v = CurrentView(tables, cutoff, start)
-    per_day = v.sales.groupBy("product_id", "sale_date").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_day.join(v.products.select("product_id", "launch_date"), "product_id", "left")
-    return (joined.agg(F.coalesce(F.sum(F.when(F.col("sale_date") < F.col("launch_date"), F.col("n"))), F.lit(0))
-                       .cast("bigint").alias("invalid_sales_count"),
-                       F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_sales_count"))
+    joined = v.sales.join(v.products.select("product_id", "launch_date"), "product_id", "left")
+    return (joined.agg(F.count_if(F.col("sale_date") < F.col("launch_date")).alias("invalid_sales_count"),
+                       F.count(F.lit(1)).alias("total_sales_count"))
             .withColumn("pct_invalid", percentage(F.col("invalid_sales_count"), F.col("total_sales_count"))))
 
 
 def prelaunch_sales_by_product(tables: RetailTables, year: int = DEFAULT_YEAR) -> DataFrame:
     """Sales of one year made before the product's launch, per product name and launch date."""
     v = CurrentView(tables)
-    daily = daily_product_sales(v.all_sales.where(in_year(F.col("sale_date"), year)))
-    return (daily.join(v.products, "product_id")
+    dated = dated_sales(v.all_sales.where(in_year(F.col("sale_date"), year)))
+    return (dated.join(v.products, "product_id")
             .where(F.col("launch_date") > F.col("sale_date"))
             .groupBy("product_name", "launch_date").agg(F.sum("sales_count").alias("invalid_sales"))
             .orderBy(F.desc("invalid_sales"), "product_name", "launch_date"))
@@ -181,9 +179,9 @@ def prelaunch_sales_by_product(tables: RetailTables, year: int = DEFAULT_YEAR) -
 def prelaunch_revenue_share(tables: RetailTables, year: int = DEFAULT_YEAR) -> DataFrame:
     """Share of one year's revenue from sales made before the product's launch."""
     v = CurrentView(tables)
-    daily = daily_product_sales(v.all_sales.where(in_year(F.col("sale_date"), year)))
+    dated = dated_sales(v.all_sales.where(in_year(F.col("sale_date"), year)))
     revenue = F.col("units") * F.col("price")
-    return (daily.join(v.products, "product_id")
+    return (dated.join(v.products, "product_id")
             .agg(money(F.sum(F.when(F.col("launch_date") > F.col("sale_date"), revenue))).alias("invalid_revenue"),
                  money(F.sum(revenue)).alias("total_revenue"))
             .withColumn("pct_of_revenue", money_percentage(F.col("invalid_revenue"), F.col("total_revenue"))))

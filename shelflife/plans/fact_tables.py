@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflife.operators.facts import sales_fact, warranty_fact
-from shelflife.sources.catalog import ensure_database
+from shelflife.sources.catalog import ensure_database, write_bucketed
 from shelflife.sources.tables import RetailTables
 
 
-def write_bucketed(df: DataFrame, database: str, name: str, key: str, buckets: int) -> DataFrame:
-    """Replace a table by ``df``, with one sorted file per bucket of the key, and read it back."""
-    (df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
-     .saveAsTable(f"`{database}`.`{name}`"))
-    return df.sparkSession.table(f"`{database}`.`{name}`")
-
-
 def publish_joinable_facts(tables: RetailTables, database: str, buckets: int | None = None) -> DataFrame:
     """Write ``fact_sales`` and ``fact_claims``, both bucketed and sorted by sale_id, in place of earlier ones.
 

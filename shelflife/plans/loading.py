@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelflife.functions.current import latest_per_key, one_copy_per_row
 from shelflife.functions.dates import DEFAULT_CUTOFF, SALES_START
-from shelflife.sources.catalog import counts_frame, ensure_database, write_table
+from shelflife.sources.catalog import counts_frame, ensure_database, write_bucketed, write_table
 from shelflife.sources.schemas import FOREIGN_KEYS, ID_LIMIT, PRIMARY_KEYS, TABLE_SCHEMAS, length_limit, string_columns
 from shelflife.sources.tables import RetailTables
 
@@ -47,13 +47,17 @@ def _too_long(table: str) -> Column:
                   [F.coalesce(F.length(F.col(c)) > length_limit(c), F.lit(False)) for c in string_columns(table)])
 
 
-def load_retail_tables(tables: RetailTables, database: str, work_dir: str) -> DataFrame:
+def load_retail_tables(tables: RetailTables, database: str, work_dir: str, merged: tuple[str, ...] = ()) -> DataFrame:
     """Load, judge and publish the five tables; return per-table row accounting.
 
     Writes ``{database}.{table}`` with the loaded rows and
     ``{database}.{table}_quarantine`` with quarantined rows and their reason,
     replacing earlier output. rows_read = rows_superseded + rows_quarantined
     + rows_loaded for every table.
+
+    ``merged`` names tables that hold one row per key already, as the feed
+    loads leave them. They are judged where they lie, without a written copy,
+    and published in buckets of their key, so that later joins by that key don't move them.
     """
     spark = tables.category.sparkSession
     ensure_database(spark, database)
@@ -64,7 +68,9 @@ def load_retail_tables(tables: RetailTables, database: str, work_dir: str) -> Da
     for table in TABLE_SCHEMAS:
         raw = getattr(tables, table)
         key = PRIMARY_KEYS[table]
-        if table in ("store_sales", "warranty"):
+        if table in merged:
+            kept = raw
+        elif table in ("store_sales", "warranty"):
             kept = latest_per_key(raw, key, "loaded_at")
         else:
             kept = one_copy_per_row(raw)
@@ -76,11 +82,16 @@ def load_retail_tables(tables: RetailTables, database: str, work_dir: str) -> Da
             rules.append((f"unknown_{parent}", F.col(fk).isNotNull() & F.col(flag).isNull()))
         rules.append(("too_long", _too_long(table)))
         judged = judged.withColumn("reason", _first_reason(rules)).select(*raw.columns, "reason")
-        staged_path = f"{work_dir}/staged/{table}"
-        judged.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        loaded = write_table(staged.where(F.col("reason").isNull()).drop("reason"), database, table)
-        quarantined = write_table(staged.where(F.col("reason").isNotNull())
+        if table not in merged:
+            staged_path = f"{work_dir}/staged/{table}"
+            judged.write.mode("overwrite").parquet(staged_path)
+            judged = spark.read.parquet(staged_path)
+        accepted = judged.where(F.col("reason").isNull()).drop("reason")
+        if table in merged:
+            loaded = write_bucketed(accepted, database, table, key, int(spark.conf.get("spark.sql.shuffle.partitions"))).count()
+        else:
+            loaded = write_table(accepted, database, table)
+        quarantined = write_table(judged.where(F.col("reason").isNotNull())
                                   .withColumn("table_name", F.lit(table)), database, f"{table}_quarantine")
         rows_read = raw.count()
         stats.append((table, rows_read, rows_read - loaded - quarantined, quarantined, loaded))

@@ -38,7 +38,7 @@ def full_refresh(spark: SparkSession, raw_folder: str, state_dir: str, database:
     counts.append(claims.count())
     fed = RetailTables(category=raw.category, stores=raw.stores, products=raw.products, store_sales=sales,
                        warranty=claims)
-    counts.append(load_retail_tables(fed, database, f"{state_dir}/load").count())
+    counts.append(load_retail_tables(fed, database, f"{state_dir}/load", merged=("store_sales",)).count())
     ensure_database(spark, reports_database)
     audit_rows = write_table(data_quality_audit(raw), reports_database, "data_quality_audit")
     counts.append(audit_rows)

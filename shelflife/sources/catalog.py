@@ -29,6 +29,17 @@ def write_table(df: DataFrame, database: str, name: str, partition_by: list[str]
     return df.sparkSession.table(f"`{database}`.`{name}`").count()
 
 
+def write_bucketed(df: DataFrame, database: str, name: str, key: str, buckets: int, in_place: bool = False) -> DataFrame:
+    """Replace a table by ``df``, with one sorted file per bucket of the key, and read it back.
+
+    ``in_place`` says that the rows are partitioned by the key already, into as many parts, and needn't be moved.
+    """
+    placed = df if in_place else df.repartition(buckets, key)
+    (placed.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+     .saveAsTable(f"`{database}`.`{name}`"))
+    return df.sparkSession.table(f"`{database}`.`{name}`")
+
+
 def counts_frame(spark: SparkSession, name_column: str, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, f"{name_column} string, row_count bigint")
 
@@ -45,4 +56,4 @@ def publish_tables(tables: RetailTables, database: str = "retail", location: str
     return counts_frame(spark, "table_name", counts)
 
 
-__all__ = ["ensure_database", "write_table", "counts_frame", "publish_tables", "TABLE_SCHEMAS"]
+__all__ = ["ensure_database", "write_table", "write_bucketed", "counts_frame", "publish_tables", "TABLE_SCHEMAS"]

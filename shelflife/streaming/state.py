@@ -5,7 +5,8 @@ rewrites only the buckets its keys fall in. The merged buckets are first
 written to a staging folder for that batch id, then copied over the table's
 buckets with dynamic partition overwrite. A replayed batch (after a stop or a
 lost executor) reuses a complete staging copy, and otherwise recomputes the
-same result, because keeping the greatest version per key is idempotent.
+same result, because keeping the greatest version per key is idempotent. The
+first batch has nothing to read from the table and is written there at once.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelflife.functions.current import latest_per_key
+from shelflife.functions.current import latest_per_key, latest_rows
 
 BUCKET = "_bucket"
 
@@ -120,14 +121,21 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows`` by key, keeping the greatest version; safe to replay for a batch id."""
+        rows = rows.select(*self.schema.fieldNames())
+        if not self.exists():
+            self._write(self._bucketed(latest_rows(rows, self.key, self.version)))
+            return
         staging = f"{self.path}/_staging/batch_id={batch_id}"
         if not path_exists(self.spark, f"{staging}/_SUCCESS"):
-            incoming = self._bucketed(rows.select(*self.schema.fieldNames()))
-            touched = incoming.select(BUCKET).distinct()
-            stored = self._stored().join(F.broadcast(touched), BUCKET, "left_semi")
-            merged = latest_per_key(stored.unionByName(incoming), self.key, self.version)
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+            touched = self._bucketed(rows).select(BUCKET).distinct()
+            stored = self._stored().join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+            merged = latest_rows(stored.unionByName(rows), self.key, self.version)
+            self._bucketed(merged).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.data_path))
+        self._write(staged)
         remove_own_folder(self.spark, staging)
+
+    def _write(self, rows: DataFrame) -> None:
+        """Replace the buckets that ``rows`` fall in."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.data_path))
