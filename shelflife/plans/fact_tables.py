@@ -19,10 +19,15 @@ def publish_joinable_facts(tables: RetailTables, database: str, buckets: int | N
     and how many of them have their sale in the other table.
     """
     spark = tables.category.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or partitions
     ensure_database(spark, database)
-    facts = {"fact_sales": write_bucketed(sales_fact(tables), database, "fact_sales", "sale_id", buckets),
-             "fact_claims": write_bucketed(warranty_fact(tables), database, "fact_claims", "sale_id", buckets)}
+    # the reduction to current sales has just partitioned them by sale_id
+    in_place = buckets == partitions and not tables.deduplicated
+    sales = write_bucketed(sales_fact(tables), database, "fact_sales", "sale_id", buckets, in_place)
+    # claims look up the sales just written, which stay where they lie
+    claims = write_bucketed(warranty_fact(tables, sales=sales), database, "fact_claims", "sale_id", buckets)
+    facts = {"fact_sales": sales, "fact_claims": claims}
     per_sale = [df.groupBy("sale_id").agg(F.count("*").alias(name)) for name, df in facts.items()]
     both = per_sale[0].join(per_sale[1], "sale_id", "full")
     matched = F.col("fact_sales").isNotNull() & F.col("fact_claims").isNotNull()
