@@ -32,8 +32,14 @@ def dated_sales(sales: DataFrame) -> DataFrame:
 
 
 def _valid_sales(v: CurrentView, all_dates: bool = False) -> DataFrame:
+    """Dated sales with their product, on or after its launch.
+
+    The catalogue is small beside the sales, so it is sent to them whatever
+    the broadcast limit. Otherwise all sales would move, a tenth of them to the
+    one task of the best-selling product.
+    """
     dated = dated_sales(v.all_sales if all_dates else v.sales)
-    return (dated.join(v.products, "product_id")
+    return (dated.join(F.broadcast(v.products), "product_id")
             .where(valid_sale(F.col("sale_date"), F.col("launch_date"))))
 
 

@@ -110,7 +110,9 @@ def launch_batch_quality(tables: RetailTables, cutoff: dt.date = DEFAULT_CUTOFF,
     paired row, as the cohort comparison has always been reported.
     """
     v = CurrentView(tables, cutoff, start)
-    sales = (v.sales.join(v.products.select("product_id", "product_name", "launch_date"), "product_id")
+    # The small catalogue goes to the sales, so that these move by sale_id only, to meet their claims.
+    launches = F.broadcast(v.products.select("product_id", "product_name", "launch_date"))
+    sales = (v.sales.join(launches, "product_id")
              .where(valid_sale(F.col("sale_date"), F.col("launch_date")))
              .withColumn("launch_cohort", launch_cohort(F.datediff("sale_date", "launch_date"),
                                                         early_days, late_days))

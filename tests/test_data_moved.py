@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from shelflife.functions.current import current_tables
-from shelflife.operators import lifecycle, models
+from shelflife.operators import lifecycle, models, warranty
 from shelflife.plans.loading import load_retail_tables
 from shelflife.sources.schemas import PRODUCTS, STORE_SALES, WARRANTY
 from shelflife.sources.tables import empty_tables, read_catalog_tables
@@ -79,3 +79,16 @@ def test_sales_are_not_shuffled_by_product_and_day(spark):
     changes = lifecycle.cannibalization(tables)
     assert not re.search(r"hashpartitioning\(product_id#\d+, sale_date", plan(changes))
     assert [(r.new_product_name, r.sales_before, r.sales_after) for r in changes.collect()] == [("New", 4, 0)]
+
+
+@pytest.mark.parametrize("analysis", [lifecycle.cannibalization, warranty.launch_batch_quality])
+def test_the_catalogue_goes_to_the_sales_and_not_the_sales_to_it(spark, large_tables, analysis):
+    day, loaded = dt.date(2023, 1, 1), dt.datetime(2023, 1, 2)
+    tables = replace(empty_tables(spark), deduplicated=True,
+                     products=spark.createDataFrame([("P-1", "Old", "CAT-1", dt.date(2022, 1, 1), None), ("P-2", "New", "CAT-1", dt.date(2023, 2, 1), None)], PRODUCTS),
+                     store_sales=spark.createDataFrame([("A", day, None, "P-1", 3, loaded), ("B", day, None, "P-unknown", 1, loaded)], STORE_SALES),
+                     warranty=spark.createDataFrame([("CL-1", day, "A", None, loaded)], WARRANTY))
+    result = analysis(tables)
+    assert "hashpartitioning(product_id" not in plan(result)
+    expected = {lifecycle.cannibalization: ("New", dt.date(2023, 2, 1), 3, 0), warranty.launch_batch_quality: ("Old", "After 3 Months", 1, 1)}
+    assert [tuple(r)[:4] for r in result.collect()] == [expected[analysis]]
